@@ -65,3 +65,10 @@ def run_database(spark: SparkSession, folder: str, prefix: str = "run") -> str:
     name = f"{prefix}_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{folder.rstrip('/')}/{name}.db'")
     return name
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))

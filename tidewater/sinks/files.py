@@ -28,7 +28,6 @@ CSV_ROUND_TRIP = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
@@ -68,10 +67,24 @@ def hourly_csv_sink(df: DataFrame, root: str, ts: str, wall_clock: bool = False)
     out.write.mode("append").options(**CSV_ROUND_TRIP).partitionBy(*HOUR_KEYS).csv(root)
 
 
+# Marks a quoted empty field on read, so that '' and null stay apart.
+QUOTED_EMPTY = "\u0000"
+
+
+def read_csv_exact(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Read CSV written with :data:`CSV_ROUND_TRIP`: '' comes back as '', an empty field as null."""
+    df = spark.read.schema(schema).options(**CSV_ROUND_TRIP).option("emptyValue", QUOTED_EMPTY).csv(root)
+    return df.select(*[
+        F.when(F.col(f.name) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
+
+
 def read_hourly_csv(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read an hourly CSV tree back, with partition folders as zero-padded text."""
     full = T.StructType(list(schema.fields) + [T.StructField(k, T.StringType()) for k in HOUR_KEYS])
-    return spark.read.schema(full).options(**CSV_ROUND_TRIP).csv(root)
+    return read_csv_exact(spark, root, full)
 
 
 def hourly_parquet_sink(df: DataFrame, root: str, ts: str) -> None:

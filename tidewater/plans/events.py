@@ -21,7 +21,7 @@ from tidewater.functions.times import time_parts
 from tidewater.operators import events as E
 from tidewater.operators.tables import conform_schema
 from tidewater.session import run_database, run_folder
-from tidewater.sinks.files import hourly_csv_sink, read_hourly_csv
+from tidewater.sinks.files import hourly_csv_append_new, hourly_csv_sink, read_hourly_csv
 from tidewater.sinks.tables import load_report, partition_retention
 from tidewater.tables import read_table
 
@@ -102,23 +102,27 @@ class IngestResult:
 
 def ingest_events(spark: SparkSession, messages: DataFrame, feed: Feed, out: str, database: str,
                   as_of: _dt.date = AS_OF_DEFAULT, days: int = RETENTION_DAYS) -> IngestResult:
-    """Unpack, de-duplicate, write hourly CSV and append to an expiring day-partitioned table."""
+    """Unpack, de-duplicate, write hourly CSV and append to an expiring day-partitioned table.
+
+    The table is managed (stored under its database's location), so dropping
+    an expired day partition also removes its files.
+    """
     good, rejects = feed.records(messages)
     rejects_path = f"{out}/rejects"
     rejects.write.mode("append").parquet(rejects_path)
     target = f"`{database}`.events"
     cols = feed.schema.fieldNames()
-    rows = good.withColumn("day", E.day_of(F.col(feed.ts), feed.wall_clock))
-    fresh = new_rows_only(spark, rows, target, cols).persist()
+    rows = good.withColumn("day", E.day_of(F.col(feed.ts), feed.wall_clock)).persist()
     files = f"{out}/hourly"
-    hourly_csv_sink(fresh.drop("day"), files, feed.ts, feed.wall_clock)
+    hourly_csv_append_new(spark, rows, files, feed.ts, feed.schema, feed.wall_clock)
+    kept = rows.filter(~E.expired(F.col("day"), F.lit(as_of), days))
+    fresh = new_rows_only(spark, kept, target, cols)
 
     def append(df: DataFrame) -> None:
-        df.hint("rebalance", "day").write.option("path", f"{out}/tables/events").partitionBy("day") \
-            .mode("append").saveAsTable(target)
+        df.hint("rebalance", "day").write.partitionBy("day").mode("append").saveAsTable(target)
 
     written = load_report(fresh, append, "ingest")
-    fresh.unpersist()
+    rows.unpersist()
     expired = partition_retention(spark, target, as_of, days)
     return IngestResult(target, files, rejects_path, written, expired)
 
@@ -159,8 +163,7 @@ def reading_partition_expiry(spark: SparkSession, root: str, as_of: _dt.date = A
     good, _ = READINGS.records(read_table(spark, root, "reading_messages"))
     rows = good.withColumn("day", E.day_of(F.col("date"))).persist()
     target = f"`{database}`.readings"
-    rows.hint("rebalance", "day").write.option("path", f"{out}/tables/readings").partitionBy("day") \
-        .mode("append").saveAsTable(target)
+    rows.hint("rebalance", "day").write.partitionBy("day").mode("append").saveAsTable(target)
     report = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
     report = report.withColumn("expired", E.expired(F.col("day"), F.lit(as_of), RETENTION_DAYS))
     rows.unpersist()

@@ -87,6 +87,27 @@ def read_hourly_csv(spark: SparkSession, root: str, schema: T.StructType) -> Dat
     return read_csv_exact(spark, root, full)
 
 
+def hourly_csv_append_new(spark: SparkSession, df: DataFrame, root: str, ts: str, schema: T.StructType,
+                          wall_clock: bool = False) -> None:
+    """Append only rows not already in the hourly CSV tree (null-safe, all columns).
+
+    Only the hour folders the new rows fall in are read, so reruns and
+    redeliveries add no row twice while the check stays proportional to the
+    batch.
+    """
+    from functools import reduce
+
+    from tidewater.session import path_exists
+
+    rows = with_hour_keys(df.select(*schema.fieldNames()), ts, wall_clock)
+    if path_exists(spark, root):
+        touched = rows.select(*HOUR_KEYS).distinct()
+        old = read_hourly_csv(spark, root, schema).join(touched, HOUR_KEYS, "left_semi")
+        cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(old[c]) for c in schema.fieldNames()])
+        rows = rows.join(old, cond, "left_anti")
+    rebalanced(rows, HOUR_KEYS).write.mode("append").options(**CSV_ROUND_TRIP).partitionBy(*HOUR_KEYS).csv(root)
+
+
 def hourly_parquet_sink(df: DataFrame, root: str, ts: str) -> None:
     """Append Parquet under ``year=/month=/day=/hour=`` of the UTC time ``ts``."""
     out = rebalanced(with_hour_keys(df, ts), HOUR_KEYS)

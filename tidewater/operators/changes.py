@@ -107,9 +107,21 @@ def decode_messages(df: DataFrame, data: str = "data") -> DataFrame:
 # --------------------------------------------------------------------------- parsing
 
 
+def parse_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` computed exactly once per row.
+
+    A filter on a projected column is normally pushed below the projection with
+    the expression copied into it, so an expensive parse would run once for
+    the filter and again for every later use. Producing the value from a
+    generator (one element per row) keeps it a single evaluation.
+    """
+    keep = [F.col(f"`{c}`") for c in df.columns if c != name]
+    return df.select(*keep, F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def parse_envelopes(df: DataFrame, text: str = "text", schema: T.StructType = ENVELOPE) -> DataFrame:
-    """Parse envelope text (double or single quoted JSON) into column ``envelope``."""
-    return df.withColumn("envelope", F.from_json(F.col(text), schema, JSON_OPTIONS))
+    """Parse envelope text (double or single quoted JSON) into column ``envelope``, once per row."""
+    return parse_once(df, "envelope", F.from_json(F.col(text), schema, JSON_OPTIONS))
 
 
 def reject_reason(data: Column, text: Column, envelope: Column) -> Column:

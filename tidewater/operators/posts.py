@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.text import replace_newlines
+from tidewater.operators.changes import parse_once
 
 POST_SCHEMA = T.StructType(
     [
@@ -110,7 +111,7 @@ def type_records(records: DataFrame, schema: T.StructType = POST_SCHEMA) -> Data
     ``YYYY-MM-DD HH:MM:SS`` with an optional fraction (read as UTC).
     """
     n = len(schema.fields)
-    df = records.withColumn("_f", split_fields(F.col("record")))
+    df = parse_once(records, "_f", split_fields(F.col("record")))
     checks = [F.size("_f") == n]
     typed = {}
     for i, f in enumerate(schema.fields):

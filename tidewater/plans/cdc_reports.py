@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.times import archive_key, epoch_ms_to_timestamp
 from tidewater.operators import changes as ch
 from tidewater.operators.quantiles import nearest_rank_quantiles
-from tidewater.tables import read_table
+from tidewater.tables import read_messages
 
 MESSAGES = "change_messages"
 ACCOUNT_FIELDS = ["name", "email", "balance", "status", "branch_id", "updated_at", "tier"]
@@ -25,7 +25,7 @@ TRANSFER_FIELDS = ["account_id", "amount", "currency", "memo", "status", "create
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, MESSAGES)
+    return read_messages(spark, root, MESSAGES)
 
 
 def distinct_valid_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tidewater.operators.tables import conform_schema
 from tidewater.session import run_database, run_folder
 from tidewater.sinks.files import hourly_csv_append_new, hourly_csv_sink, read_hourly_csv
 from tidewater.sinks.tables import load_report, partition_retention
-from tidewater.tables import read_table
+from tidewater.tables import read_messages, read_table
 
 AS_OF_DEFAULT = _dt.date(2025, 4, 20)
 RETENTION_DAYS = 90
@@ -190,7 +190,7 @@ def video_hourly_files(spark: SparkSession, root: str) -> DataFrame:
 
 def reading_time_parse(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct event-time text with its UTC instant (null when not a valid time)."""
-    recs = E.reading_records(read_table(spark, root, "reading_messages"), distinct=False)
+    recs = E.reading_records(read_messages(spark, root, "reading_messages"), distinct=False)
     return recs.filter(F.col("date_text").isNotNull()).select("date_text", "date").distinct() \
         .withColumnRenamed("date", "date_ts")
 
@@ -203,7 +203,7 @@ def video_item_explode(spark: SparkSession, root: str) -> DataFrame:
 
 def video_time_parts(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct valid event-time text with its zero-padded year, month, day and hour."""
-    items = E.video_items(read_table(spark, root, "video_messages"), distinct=False)
+    items = E.video_items(read_messages(spark, root, "video_messages"), distinct=False)
     valid = items.filter(F.col("publishedAt_ts").isNotNull()).select("publishedAt", "publishedAt_ts").distinct()
     parts = time_parts(F.col("publishedAt_ts"), wall_clock=True)
     return valid.select("publishedAt", *[parts[k].alias(k) for k in ("year", "month", "day", "hour")])
@@ -224,4 +224,4 @@ def latest_videos(items: DataFrame) -> DataFrame:
 
 def video_current_titles(spark: SparkSession, root: str) -> DataFrame:
     """The latest known version of each video."""
-    return latest_videos(E.video_items(read_table(spark, root, "video_messages"), distinct=False))
+    return latest_videos(E.video_items(read_messages(spark, root, "video_messages"), distinct=False))

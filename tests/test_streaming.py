@@ -101,3 +101,36 @@ def test_reading_dedup_across_restarts(spark, tmp_dir):
     EV.write_files(EV.reading_dedup_stream(src()), f"{tmp_dir}/out", f"{tmp_dir}/cp")
     got = sorted((r["gender"], r["data"]) for r in EV.read_files(spark, f"{tmp_dir}/out").collect())
     assert got == [(" M", 2), ("F", 1), ("f", 1)]
+
+
+def test_event_ingest_job_over_a_stream(spark, tmp_dir):
+    import datetime as dt
+
+    from tidewater.plans.events import READINGS
+    from tidewater.session import run_database
+    from tidewater.streaming.jobs import event_ingest_job
+
+    folder = os.path.join(tmp_dir, "landing")
+    doc = {"records": [{"gender": "F", "data": 1, "Check": "Y", "date": "2025-03-01 10:00:00"}]}
+    for n in range(3):  # the same record redelivered in three batches
+        path = os.path.join(folder, f"b{n}")
+        spark.createDataFrame([(f"r{n}", None, json.dumps(doc).encode())], EVENT_MESSAGE_SCHEMA).coalesce(1) \
+            .write.parquet(path)
+    db = run_database(spark, tmp_dir, "s")
+    stream = message_stream(spark, folder + "/*", EVENT_MESSAGE_SCHEMA, max_files_per_trigger=1)
+    results = event_ingest_job(spark, stream, READINGS, tmp_dir, db, f"{tmp_dir}/cp", dt.date(2025, 4, 20),
+                               mode="available_now")
+    assert sum(r.written for r in results) == 1
+    assert spark.table(results[0].table).count() == 1
+
+
+def test_scalar_udf_is_batched(spark):
+    from pyspark.sql import types as T
+
+    from tidewater.operators.udf import apply_scalar_udf
+
+    df = spark.createDataFrame([("a",), (None,), ("bc",)], "t string")
+    out = apply_scalar_udf(df, "t", lambda s: s.upper() * 2, T.StringType(), "u")
+    assert [r["u"] for r in out.collect()] == ["AA", None, "BCBC"]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan

@@ -235,6 +235,18 @@ def flat_schema(row_schema: T.StructType = ROW_IMAGE, source_schema: T.StructTyp
 CHANGELOG_COLUMNS = flat_schema()
 
 
+def parse_json_messages(messages: DataFrame, schema: T.StructType = ENVELOPE) -> DataFrame:
+    """Decode message bytes and parse them (double or single quoted JSON) with ``schema``."""
+    return parse_envelopes(messages.withColumn("text", decode_text(F.col("data"))), "text", schema)
+
+
+def records_to_json(df: DataFrame, out: str = "record", keep: Sequence[str] = ()) -> DataFrame:
+    """Serialise each row as one JSON object text, null fields written as null."""
+    cols = [c for c in df.columns if c not in keep]
+    record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]), {"ignoreNullFields": "false"})
+    return df.select(*keep, record.alias(out))
+
+
 def cdc_flatten(changes: DataFrame, row_schema: T.StructType = ROW_IMAGE, source_schema: T.StructType = SOURCE,
                 keep: Sequence[str] = ()) -> DataFrame:
     """Flatten valid changes (with a ``payload`` column) into change-log rows."""

@@ -67,8 +67,9 @@ def cdc_daily_op_summary(spark: SparkSession, root: str) -> DataFrame:
 def change_records_to_json(spark: SparkSession, root: str) -> DataFrame:
     """Each change-log row as one JSON object text, nulls written out."""
     log = changelog_rows(spark, root)
-    record = F.to_json(F.struct(*[F.col(c) for c in ch.CHANGELOG_COLUMNS]), {"ignoreNullFields": "false"})
-    return log.select("table", "lsn", record.alias("record"))
+    return log.select(F.col("table").alias("_t"), F.col("lsn").alias("_l"), *ch.CHANGELOG_COLUMNS) \
+        .transform(lambda d: ch.records_to_json(d, "record", ["_t", "_l"])) \
+        .withColumnRenamed("_t", "table").withColumnRenamed("_l", "lsn")
 
 
 def change_archive_key(spark: SparkSession, root: str) -> DataFrame:

@@ -122,23 +122,37 @@ def read_partitioned_parquet(spark: SparkSession, root: str, schema: T.StructTyp
 
 
 ARCHIVE_KEYS = ["table", "year", "month", "day"]
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.StringType()),
+        T.StructField("publish_time", T.TimestampType()),
+        T.StructField("message", T.StringType()),
+        *[T.StructField(k, T.StringType()) for k in ARCHIVE_KEYS],
+    ]
+)
+
+
+def archive_rows(changes: DataFrame) -> DataFrame:
+    """Archive rows of valid changes: message id, publish time, the untouched text and its folders.
+
+    ``changes`` has ``message_id``, ``publish_time``, ``text`` (the message
+    exactly as received), ``table`` and ``ts_ms``; the folders are the UTC date
+    of ``ts_ms``.
+    """
+    parts = time_parts(F.timestamp_millis(F.col("ts_ms")))
+    return changes.select("message_id", "publish_time", F.col("text").alias("message"), "table",
+                          *[parts[k].alias(k) for k in ("year", "month", "day")])
 
 
-def json_lines_archive(messages: DataFrame, root: str) -> None:
-    """Append raw message text as JSON Lines under ``table=/year=/month=/day=``.
+def json_lines_archive(rows: DataFrame, root: str) -> None:
+    """Append archive rows as JSON Lines under ``table=/year=/month=/day=``.
 
-    ``messages`` has ``text`` (the message exactly as received), ``table`` and
-    ``ts_ms``; the date is the UTC date of ``ts_ms``. Every message is a line of
-    its own, so changes in the same millisecond never overwrite each other.
+    Every message is a line of its own, so changes of one table in the same
+    millisecond never overwrite each other.
     """
-    parts = time_parts(F.timestamp_millis(F.col("ts_ms")))
-    out = messages.select("text", "table", parts["year"].alias("year"), parts["month"].alias("month"),
-                          parts["day"].alias("day"))
-    rebalanced(out, ARCHIVE_KEYS).write.mode("append").partitionBy(*ARCHIVE_KEYS).text(root)
+    rebalanced(rows, ARCHIVE_KEYS).write.mode("append").partitionBy(*ARCHIVE_KEYS).json(root)
 
 
 def read_json_lines_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Read the archive back as ``message`` text with its partition folders."""
-    schema = T.StructType([T.StructField("value", T.StringType())] +
-                          [T.StructField(k, T.StringType()) for k in ARCHIVE_KEYS])
-    return spark.read.schema(schema).text(root).withColumnRenamed("value", "message")
+    """Read the archive back: message_id, publish_time, message and its partition folders."""
+    return spark.read.schema(ARCHIVE_SCHEMA).json(root)

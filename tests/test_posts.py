@@ -60,3 +60,21 @@ def test_counts_match_python_csv(spark, data_root):
 def test_line_feeds_replaced_for_load(spark):
     df = spark.createDataFrame([(1, "a\nb\n")], "sid int, description string")
     assert P.posts_for_load(df).first()["description"] == "a b "
+
+
+def test_reject_reasons(spark):
+    lines = ["id\tloc\td", "1\t5\tok", "2\t3000000000\tbig", "4\t1", "6\t7\t8", '5\t1\t"open']
+    out = {r["record"].split("\t")[0]: r["reason"] for r in records(spark, "\n".join(lines)).collect()}
+    assert out["1"] is None and out["2"] == "integer" and out["4"] == "fields" and out["6"] is None
+    assert out["5"] == "quote"
+
+
+def test_drop_malformed_from_files(spark, tmp_dir):
+    from tidewater.sources.files import drop_malformed
+
+    path = os.path.join(tmp_dir, "in.tsv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('id\tloc\td\n1\t5\tok\nx\t1\tbad\n7\t1\t"l1\nl2"\n9\t1\t"say ""hi"""\n')
+    good, bad = drop_malformed(spark, path, SMALL, os.path.join(tmp_dir, "stage"))
+    assert sorted((r["id"], r["d"]) for r in good.collect()) == [(1, "ok"), (7, "l1\nl2"), (9, 'say "hi"')]
+    assert bad.count() == 1

@@ -104,34 +104,36 @@ def _field_ok(field: Column) -> Column:
 
 
 def type_records(records: DataFrame, schema: T.StructType = POST_SCHEMA) -> DataFrame:
-    """Add ``ok`` and one typed column per schema field to split records.
+    """Add ``ok``, ``reason`` and one typed column per schema field to split records.
 
     A record is good when it has exactly as many fields as the schema, its
     integers are an optional minus and digits within range, and its times are
-    ``YYYY-MM-DD HH:MM:SS`` with an optional fraction (read as UTC).
+    ``YYYY-MM-DD HH:MM:SS`` with an optional fraction (read as UTC). ``reason``
+    names the first failing check: 'fields', 'quote', 'integer' or 'time'.
     """
     n = len(schema.fields)
     df = parse_once(records, "_f", split_fields(F.col("record")))
-    checks = [F.size("_f") == n]
+    checks = [(F.size("_f") == n, "fields")]
     typed = {}
     for i, f in enumerate(schema.fields):
         raw = F.get(F.col("_f"), i)
         text = unquote(raw)
-        checks.append(F.coalesce(_field_ok(raw), F.lit(True)))
+        checks.append((F.coalesce(_field_ok(raw), F.lit(True)), "quote"))
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
             value = F.when(text.rlike(INT_TEXT), text.try_cast(f.dataType))
-            checks.append(text.isNull() | value.isNotNull())
+            checks.append((text.isNull() | value.isNotNull(), "integer"))
         elif isinstance(f.dataType, T.TimestampType):
             value = F.when(text.rlike(TIME_TEXT),
                            F.concat(F.replace(text, F.lit(" "), F.lit("T")), F.lit("Z")).try_cast("timestamp"))
-            checks.append(text.isNull() | value.isNotNull())
+            checks.append((text.isNull() | value.isNotNull(), "time"))
         else:
             value = text
         typed[f.name] = value
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return df.withColumn("ok", ok).withColumns(typed).drop("_f")
+    reason = F.lit(None).cast("string")
+    for cond, name in reversed(checks):
+        reason = F.when(~cond, F.lit(name)).otherwise(reason)
+    return df.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull()) \
+        .withColumns(typed).drop("_f")
 
 
 def parse_posts(files: DataFrame) -> DataFrame:
@@ -144,9 +146,14 @@ def good_posts(parsed: DataFrame) -> DataFrame:
     return parsed.filter("ok").select(*POST_COLUMNS)
 
 
-def rejected_posts(parsed: DataFrame) -> DataFrame:
-    """Records that do not fit the schema, with their file and raw text."""
-    return parsed.filter(~F.col("ok")).select("file_path", "record")
+def rejected_posts(parsed: DataFrame, with_reason: bool = False) -> DataFrame:
+    """Records that do not fit the schema, with their file and raw text (and reason)."""
+    return parsed.filter(~F.col("ok")).select("file_path", "record", *(["reason"] if with_reason else []))
+
+
+def reject_summary(parsed: DataFrame) -> DataFrame:
+    """Rejected records per file and reason, for the load report."""
+    return rejected_posts(parsed, True).groupBy("file_path", "reason").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def posts_for_load(good: DataFrame) -> DataFrame:

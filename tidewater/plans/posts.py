@@ -42,7 +42,7 @@ def load_posts(spark: SparkSession, files: DataFrame, out: str, database: str) -
     """Load staged post files into ``<database>.posts`` and keep rejects under ``out``."""
     parsed = P.parse_posts(files).persist()
     rejects_path = f"{out}/rejects"
-    P.rejected_posts(parsed).write.mode("overwrite").parquet(rejects_path)
+    P.rejected_posts(parsed, with_reason=True).write.mode("overwrite").parquet(rejects_path)
     stage = f"{out}/staging/posts"
     parquet_overwrite(P.posts_for_load(P.good_posts(parsed)), stage)
     parsed.unpersist()
@@ -82,6 +82,11 @@ def posts_malformed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return P.rejected_posts(P.parse_posts(read_table(spark, root, "post_files")))
 
 
+def posts_reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected post records per staged file and first failing check."""
+    return P.reject_summary(P.parse_posts(read_table(spark, root, "post_files")))
+
+
 def posts_drop_null_description(spark: SparkSession, root: str) -> DataFrame:
     """Good posts without the rows whose description is null (empty ones stay)."""
     return drop_null_rows(typed_posts(spark, root), ["description"])

@@ -50,3 +50,29 @@ def parquet_glob_scan(spark: SparkSession, pattern: str, recursive: bool = False
 def text_line_scan(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of text, in column ``value``."""
     return spark.read.text(path)
+
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def drop_malformed(spark: SparkSession, path: str, schema: T.StructType, staging: str, sep: str = "\t",
+                   multiline: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Read delimited files into ``schema`` and split good rows from malformed lines.
+
+    The permissive reader marks lines that do not fit (wrong field count, bad
+    numbers) in a corrupt-record column. Which lines it marks can depend on the
+    columns a later query selects, so every column is staged to Parquet first
+    and both outputs are read from the stage: the split is then fixed.
+    Returns ``(good, rejected)``; rejected rows hold the raw line.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    raw = tsv_typed_scan(spark, path, full, multiline, CORRUPT_COLUMN) if sep == "\t" else (
+        spark.read.schema(full).option("sep", sep).option("header", True).option("quote", '"')
+        .option("escape", '"').option("multiLine", multiline).option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).csv(path)
+    )
+    raw.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    good = staged.filter(staged[CORRUPT_COLUMN].isNull()).drop(CORRUPT_COLUMN)
+    rejected = staged.filter(staged[CORRUPT_COLUMN].isNotNull()).select(CORRUPT_COLUMN)
+    return good, rejected

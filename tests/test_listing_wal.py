@@ -6,6 +6,7 @@ from tidewater.plans.listings import LISTING_SCHEMA
 
 
 def test_listing_lines(spark):
+    # Listing lines made up for the test, bad prices and short lines included.
     lines = spark.createDataFrame([("a1,9500,acme,good",), ("a2,n/a,acme,fair",), ("a3,100",), ("",),
                                    ("a4,1,200,x,y",), ("a5,-1, Good ,",)], "line string")
     got = [tuple(r) for r in split_delimited_records(lines, LISTING_SCHEMA).collect()]

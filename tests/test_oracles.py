@@ -20,8 +20,8 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_change_reports_match_reference_sql(spark, data_root, query, reference, scale):
+def test_change_reports_match_expected_sql(spark, data_root, query, expected_sql, scale):
     root = os.path.join(data_root, scale)
-    assert_same(query(spark, root), reference, root)
+    assert_same(query(spark, root), expected_sql, root)

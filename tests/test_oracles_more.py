@@ -21,7 +21,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, query, reference):
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_expected_sql(spark, data_root, query, expected_sql):
     root = os.path.join(data_root, "sf0.01")
-    assert_same(query(spark, root), reference, root)
+    assert_same(query(spark, root), expected_sql, root)

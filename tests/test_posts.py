@@ -17,6 +17,7 @@ def records(spark, text, schema=SMALL):
 
 
 def test_malformed_cases(spark):
+    # Malformed lines made up for the test.
     lines = ["id\tloc\td", "1\t5\tok", "2\t3000000000\tbig", "x\t1\tbad", "4\t1", "5\t1\ta\textra", "6\t\t",
              '7\t1\t"l1\nl2"', "8\t1.0\tf", '9\t1\t"say ""hi"""']
     out = records(spark, "\n".join(lines) + "\n").collect()
@@ -63,6 +64,7 @@ def test_line_feeds_replaced_for_load(spark):
 
 
 def test_reject_reasons(spark):
+    # Malformed lines made up for the test.
     lines = ["id\tloc\td", "1\t5\tok", "2\t3000000000\tbig", "4\t1", "6\t7\t8", '5\t1\t"open']
     out = {r["record"].split("\t")[0]: r["reason"] for r in records(spark, "\n".join(lines)).collect()}
     assert out["1"] is None and out["2"] == "integer" and out["4"] == "fields" and out["6"] is None

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the change-message reports, used to test them.
+"""Expected-result SQL (DuckDB) for the change-message reports, used to test them.
 
 Each constant states what one report returns, over the same tables registered
 as views under their own names. DuckDB's JSON reader does not take

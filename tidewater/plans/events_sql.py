@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the event-feed queries, used to test them."""
+"""Expected-result SQL (DuckDB) for the event-feed queries, used to test them."""
 
 # Elements of the records array of each distinct message, with their position.
 _READING_RECORDS = r"""

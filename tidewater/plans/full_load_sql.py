@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the manifest, rename and copy queries, used to test them."""
+"""Expected-result SQL (DuckDB) for the manifest, rename and copy queries, used to test them."""
 
 # Manifest entries split at the first '.'.
 MANIFEST_NAME_SPLIT = r"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the listing load, used to test it."""
+"""Expected-result SQL (DuckDB) for the listing load, used to test it."""
 
 # Each line split at every comma; fields 1-4 by position; price an optional minus and digits.
 LISTING_DELIMITED_LOAD = r"""

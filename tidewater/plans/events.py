@@ -82,12 +82,13 @@ def new_rows_only(spark: SparkSession, rows: DataFrame, target: str, cols: list[
     """Rows not yet in ``target``; only the day partitions the rows touch are read.
 
     Equal rows share their event time and so their day, which makes the check
-    complete while partition pruning keeps it small.
+    complete while partition pruning keeps it small; only the list of touched
+    days (one value per day) reaches the driver.
     """
     if not spark.catalog.tableExists(target):
         return rows
-    days = rows.select(day_col).distinct()
-    existing = spark.table(target).join(days, day_col, "left_semi")
+    days = [r[0] for r in rows.select(day_col).distinct().collect()]
+    existing = spark.table(target).filter(F.col(day_col).isin(days))
     return _null_safe_anti(rows, existing.select(*cols), cols)
 
 

@@ -34,6 +34,20 @@ CSV_ROUND_TRIP = {
 }
 
 
+def touched_filter(keys: Sequence[str], values: Sequence[tuple]):
+    """A partition filter keeping exactly the listed key combinations (pruned at planning)."""
+    by_first: dict = {}
+    for v in values:
+        by_first.setdefault(v[:-1], []).append(v[-1])
+    cond = F.lit(False)
+    for prefix, lasts in by_first.items():
+        term = F.col(keys[-1]).isin(lasts)
+        for k, v in zip(keys[:-1], prefix):
+            term = term & (F.col(k) == F.lit(v))
+        cond = cond | term
+    return cond
+
+
 def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Group rows by output folder, letting adaptive execution split hot folders."""
     return df.hint("rebalance", *keys)
@@ -101,8 +115,10 @@ def hourly_csv_append_new(spark: SparkSession, df: DataFrame, root: str, ts: str
 
     rows = with_hour_keys(df.select(*schema.fieldNames()), ts, wall_clock)
     if path_exists(spark, root):
-        touched = rows.select(*HOUR_KEYS).distinct()
-        old = read_hourly_csv(spark, root, schema).join(touched, HOUR_KEYS, "left_semi")
+        days = [tuple(r) for r in rows.select("year", "month", "day").distinct().collect()]
+        if not days:
+            return
+        old = read_hourly_csv(spark, root, schema).filter(touched_filter(["year", "month", "day"], days))
         cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(old[c]) for c in schema.fieldNames()])
         rows = rows.join(old, cond, "left_anti")
     rebalanced(rows, HOUR_KEYS).write.mode("append").options(**CSV_ROUND_TRIP).partitionBy(*HOUR_KEYS).csv(root)

@@ -85,12 +85,15 @@ def hourly_csv_sink(df: DataFrame, root: str, ts: str, wall_clock: bool = False)
 QUOTED_EMPTY = "\u0000"
 
 
-def read_csv_exact(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written with :data:`CSV_ROUND_TRIP`: '' comes back as '', an empty field as null."""
+def read_csv_exact(spark: SparkSession, root: str, schema: T.StructType, folders: Sequence[str] = ()) -> DataFrame:
+    """Read CSV written with :data:`CSV_ROUND_TRIP`: '' comes back as '', an empty field as null.
+
+    ``folders`` are partition columns of the schema; they are taken as they are.
+    """
     df = spark.read.schema(schema).options(**CSV_ROUND_TRIP).option("emptyValue", QUOTED_EMPTY).csv(root)
     return df.select(*[
         F.when(F.col(f.name) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        if isinstance(f.dataType, T.StringType) and f.name not in folders else F.col(f.name)
         for f in schema.fields
     ])
 
@@ -98,7 +101,7 @@ def read_csv_exact(spark: SparkSession, root: str, schema: T.StructType) -> Data
 def read_hourly_csv(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read an hourly CSV tree back, with partition folders as zero-padded text."""
     full = T.StructType(list(schema.fields) + [T.StructField(k, T.StringType()) for k in HOUR_KEYS])
-    return read_csv_exact(spark, root, full)
+    return read_csv_exact(spark, root, full, HOUR_KEYS)
 
 
 def hourly_csv_append_new(spark: SparkSession, df: DataFrame, root: str, ts: str, schema: T.StructType,

@@ -44,6 +44,33 @@ def capture_slot(spark: SparkSession, peeked: DataFrame, landed_path: str,
     return n
 
 
+def slot_peek_reader(spark: SparkSession, conn, slot: str) -> Callable[[], DataFrame]:
+    """A reader of the slot's pending records that does not consume them (PostgreSQL).
+
+    The read is one JDBC query, so it runs serially, as a slot must be read.
+    """
+    from tidewater.sources.jdbc import jdbc_query_scan
+
+    sql = (f"SELECT lsn::text AS lsn, xid::text AS xid, data FROM pg_logical_slot_peek_changes("
+           f"'{slot}', NULL, NULL, 'pretty-print', '1')")
+    return lambda: jdbc_query_scan(spark, conn, sql)
+
+
+def slot_advancer(spark: SparkSession, conn, slot: str) -> Callable[[str], None]:
+    """Moves the slot past ``lsn`` once the landed copy is committed (PostgreSQL)."""
+    from tidewater.sources.jdbc import jdbc_query_scan
+
+    def advance(lsn: str) -> None:
+        jdbc_query_scan(spark, conn, f"SELECT * FROM pg_replication_slot_advance('{slot}', '{lsn}'::pg_lsn)").collect()
+
+    return advance
+
+
+def wal_capture_job(spark: SparkSession, conn, slot: str, landed_path: str) -> int:
+    """Land pending slot records without losing or doubling them, then advance the slot."""
+    return capture_slot(spark, slot_peek_reader(spark, conn, slot)(), landed_path, slot_advancer(spark, conn, slot))
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "slot_records").distinct()
 

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same
-from tidewater.plans import events, events_sql, full_load, full_load_sql, listings, listings_sql
+from tidewater.plans import events, events_sql, full_load, full_load_sql, listings, listings_sql, wal, wal_sql
 
 CASES = [
     (full_load.manifest_name_split, full_load_sql.MANIFEST_NAME_SPLIT),
@@ -18,6 +18,8 @@ CASES = [
     (events.reading_time_parse, events_sql.READING_TIME_PARSE),
     (events.video_item_explode, events_sql.VIDEO_ITEM_EXPLODE),
     (events.video_time_parts, events_sql.VIDEO_TIME_PARTS),
+    (wal.wal_slot_capture, wal_sql.WAL_SLOT_CAPTURE),
+    (wal.wal_daily_kind_summary, wal_sql.WAL_DAILY_KIND_SUMMARY),
 ]
 
 

@@ -44,9 +44,13 @@ def change_message_decode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that are not valid changes, with the first failing reason."""
-    msgs = _messages(spark, root).distinct()
-    return ch.reject_messages(msgs).select("message_id", "publish_time", "ordering_key", "reason")
+    """Messages that are not valid changes, with the first failing reason.
+
+    Messages are classified where they are read and only rejects (a small
+    share) are shuffled to collapse redelivered copies.
+    """
+    rejects = ch.reject_messages(_messages(spark, root))
+    return rejects.select("message_id", "publish_time", "ordering_key", "reason").distinct()
 
 
 def changelog_rows(spark: SparkSession, root: str) -> DataFrame:

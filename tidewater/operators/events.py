@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import parse_utc_text, parse_wall_clock_text, utc_date, utc_hour_start
-from tidewater.operators.changes import decode_text
+from tidewater.operators.changes import decode_text, parse_once
 
 # Fields of one reading record, all read as JSON text (numbers keep their digits).
 READING_FIELDS = ["gender", "data", "Check", "date"]
@@ -31,7 +31,7 @@ def explode_records(messages: DataFrame, field: str, fields: list[str], keep: li
     """
     item = ", ".join(f"`{f}`: string" for f in fields)
     schema = f"struct<`{field}`: array<struct<{item}>>>"
-    parsed = messages.select(*keep, F.from_json(decode_text(F.col("data")), schema)[field].alias("_items"))
+    parsed = parse_once(messages.select(*keep, "data"), "_items", F.from_json(decode_text(F.col("data")), schema)[field])
     exploded = parsed.select(*keep, F.posexplode("_items").alias("position", "_item"))
     return exploded.select(*keep, F.col("position").cast("int").alias("position"),
                            *[F.col("_item")[f].alias(f) for f in fields])

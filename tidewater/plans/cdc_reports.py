@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.times import archive_key, epoch_ms_to_timestamp
 from tidewater.operators import changes as ch
 from tidewater.operators.quantiles import nearest_rank_quantiles
+from tidewater.session import materialize
 from tidewater.tables import read_messages
 
 MESSAGES = "change_messages"
@@ -107,7 +108,7 @@ def cdc_late_arrivals(spark: SparkSession, root: str, max_lag_ms: int = 3_600_00
 
 def cdc_publish_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per table: changes, nearest-rank median and 90th percentile of publish lag, and maximum."""
-    changes = _with_lag(distinct_valid_changes(spark, root)).select("table", "lag_ms")
+    changes = materialize(_with_lag(distinct_valid_changes(spark, root)).select("table", "lag_ms"))
     q = nearest_rank_quantiles(changes, "table", "lag_ms", [0.5, 0.9], ["p50_ms", "p90_ms"], bin_width=1000)
     mx = changes.groupBy("table").agg(F.count(F.lit(1)).alias("n_changes"), F.max("lag_ms").alias("max_ms"))
     return mx.join(q.drop("n"), "table", "left").select("table", "n_changes", "p50_ms", "p90_ms", "max_ms")
@@ -135,7 +136,7 @@ def _table_changes(spark: SparkSession, root: str, table: str, fields: list[str]
 
 def cdc_row_history(spark: SparkSession, root: str, bucket_width: int = 1 << 32) -> DataFrame:
     """Validity interval of every account version: when it began, when the next change ended it."""
-    changes = _table_changes(spark, root, "accounts", ["name", "balance", "status"])
+    changes = materialize(_table_changes(spark, root, "accounts", ["name", "balance", "status"]))
     hist = ch.row_history(changes, bucket_width)
     return hist.select("id", "lsn", "op", "name", "balance", "status", "valid_from", "valid_to", "is_current")
 

@@ -46,6 +46,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    Used where a plan needs the same intermediate result twice: the expensive
+    upstream (scan and parse) runs once, and the lineage is cut, so a lost
+    executor recomputes from the checkpoint, not from the source.
+    """
+    spark = df.sparkSession
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

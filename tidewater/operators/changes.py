@@ -364,9 +364,9 @@ def field_inventory(changes_text: DataFrame) -> DataFrame:
     sides = F.from_json(
         F.col("text"), "payload struct<after map<string,string>, before map<string,string>>", JSON_OPTIONS
     )["payload"]
-    keyed = parse_once(changes_text.select("table", "ts_ms", "text"), "_keys",
-                       F.map_keys(F.coalesce(sides["after"], sides["before"])))
-    fields = keyed.select("table", "ts_ms", F.explode("_keys").alias("field"))
+    keyed = parse_once(changes_text.select("table", "ts_ms", "text"), "_sides", sides)
+    image_keys = F.map_keys(F.coalesce(F.col("_sides.after"), F.col("_sides.before")))
+    fields = keyed.select("table", "ts_ms", F.explode(image_keys).alias("field"))
     return fields.groupBy("table", "field").agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.min("ts_ms").alias("first_ts_ms"),

@@ -99,3 +99,15 @@ def test_decode_status(spark):
     df = messages(spark, [None, b"", b"\xe9\xff", "ok".encode()])
     got = [r[0] for r in df.orderBy("message_id").select(ch.decode_status(F.col("data"))).collect()]
     assert got == ["null", "empty", "invalid", "ok"]
+
+
+def test_json_infer_scan_from_text_column(spark):
+    from tidewater.sources.files import json_infer_scan
+
+    # Made-up records of two shapes; the second adds a field later.
+    df = spark.createDataFrame([("{'id': 1, 'amt': 12345678901234567890.10}",), ('{"id": 2, "tier": "gold"}',)], "text string")
+    out = json_infer_scan(spark, df)
+    rows = {r["id"]: r for r in out.collect()}
+    assert set(out.columns) == {"id", "amt", "tier"}
+    assert str(rows[1]["amt"]) == "12345678901234567890.10" and rows[1]["tier"] is None
+    assert rows[2]["tier"] == "gold"

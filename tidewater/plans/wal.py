@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import wal as W
-from tidewater.session import run_folder
+from tidewater.session import path_exists, run_folder
 from tidewater.tables import read_table
 
 
@@ -27,12 +27,8 @@ def capture_slot(spark: SparkSession, peeked: DataFrame, landed_path: str,
     Returns how many records were appended. Records read twice count once.
     """
     batch = W.landed_records(peeked.dropDuplicates(["lsn"]))
-    try:
-        landed = spark.read.parquet(landed_path).select("lsn")
-        batch = batch.join(landed, "lsn", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    if path_exists(spark, landed_path):
+        batch = batch.join(spark.read.parquet(landed_path).select("lsn"), "lsn", "left_anti")
     batch = batch.persist()
     n = batch.count()
     if n:

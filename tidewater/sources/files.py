@@ -33,10 +33,15 @@ def json_infer_scan(spark: SparkSession, source: str | DataFrame, text_col: str
     row in ``text_col``; either way inference and parsing are distributed.
     Decimals are preferred for fractions so numbers keep every digit.
     """
-    reader = spark.read.option("prefersDecimal", True).option("allowSingleQuotes", True)
     if isinstance(source, DataFrame):
-        return reader.json(source.select(text_col).rdd.map(lambda r: r[0]))
-    return reader.json(source)
+        from pyspark.sql import functions as F
+
+        from tidewater.operators.json_schema import as_variant, infer_schema
+
+        schema = infer_schema(source, as_variant(F.col(text_col)))
+        parsed = F.from_json(F.col(text_col), schema, {"allowSingleQuotes": "true"})
+        return source.select(parsed.alias("_record")).select("_record.*")
+    return spark.read.option("prefersDecimal", True).option("allowSingleQuotes", True).json(source)
 
 
 def parquet_glob_scan(spark: SparkSession, pattern: str, recursive: bool = False) -> DataFrame:

@@ -20,7 +20,12 @@ from tidewater.operators.tables import drop_null_rows, limit_rows
 from tidewater.session import run_database, run_folder
 from tidewater.sinks.files import parquet_overwrite
 from tidewater.sinks.tables import table_load_files, table_rewrite, table_row_count
-from tidewater.tables import read_table
+from tidewater.tables import read_table, spread
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    """Staged post files, spread so that files are split into lines in parallel."""
+    return spread(read_table(spark, root, "post_files"))
 
 
 @dataclass
@@ -35,7 +40,7 @@ class PostLoad:
 
 def typed_posts(spark: SparkSession, root: str) -> DataFrame:
     """Good post rows as written (line feeds kept), repeats kept."""
-    return P.good_posts(P.parse_posts(read_table(spark, root, "post_files")))
+    return P.good_posts(P.parse_posts(_files(spark, root)))
 
 
 def load_posts(spark: SparkSession, files: DataFrame, out: str, database: str) -> PostLoad:
@@ -60,14 +65,14 @@ def clean_descriptions(df: DataFrame) -> DataFrame:
 def posts_batch_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load staged post files into a typed table and return the loaded rows."""
     out = out or run_folder(spark, "posts")
-    load = load_posts(spark, read_table(spark, root, "post_files"), out, run_database(spark, out, "posts"))
+    load = load_posts(spark, _files(spark, root), out, run_database(spark, out, "posts"))
     return spark.table(load.table)
 
 
 def posts_text_rewrite(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load, then rewrite the posts table with cleaned descriptions through a staged copy."""
     out = out or run_folder(spark, "posts")
-    load = load_posts(spark, read_table(spark, root, "post_files"), out, run_database(spark, out, "posts"))
+    load = load_posts(spark, _files(spark, root), out, run_database(spark, out, "posts"))
     table_rewrite(spark, load.table, clean_descriptions, f"{out}/staging/rewrite", f"{out}/tables/posts_clean")
     return spark.table(load.table)
 
@@ -79,12 +84,12 @@ def posts_typed_read(spark: SparkSession, root: str) -> DataFrame:
 
 def posts_malformed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Post records that do not fit the declared schema, with their file."""
-    return P.rejected_posts(P.parse_posts(read_table(spark, root, "post_files")))
+    return P.rejected_posts(P.parse_posts(_files(spark, root)))
 
 
 def posts_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected post records per staged file and first failing check."""
-    return P.reject_summary(P.parse_posts(read_table(spark, root, "post_files")))
+    return P.reject_summary(P.parse_posts(_files(spark, root)))
 
 
 def posts_drop_null_description(spark: SparkSession, root: str) -> DataFrame:

@@ -71,3 +71,16 @@ def test_reading_csv_keeps_instants(spark, tmp_dir):
     r = back.select("Check", "hour", "day", F.unix_micros("date").alias("u")).first()
     assert r["Check"] is None and (r["day"], r["hour"]) == ("01", "23")
     assert r["u"] == int(dt.datetime(2024, 1, 1, 23, 10, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+
+def test_video_state_merge_keeps_newest(spark, tmp_dir):
+    from tidewater.plans.events import merge_video_state
+
+    def msgs(mid, t, title):
+        doc = {"items": [{"kind": "k", "videoId": "v1", "publishedAt": "2025-01-06 00:00:00", "title": title}]}
+        return spark.createDataFrame([(mid, dt.datetime(2025, 1, 6, t, tzinfo=dt.timezone.utc), json.dumps(doc).encode())], MSG)
+
+    state, stage = f"{tmp_dir}/state", f"{tmp_dir}/stage"
+    merge_video_state(spark, E.video_items(msgs("m2", 5, "new")), state, stage)
+    out = merge_video_state(spark, E.video_items(msgs("m1", 3, "old")), state, stage + "2").collect()
+    assert [(r["videoId"], r["title"]) for r in out] == [("v1", "new")]

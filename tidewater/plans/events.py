@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tidewater.functions.times import time_parts
 from tidewater.operators import events as E
 from tidewater.operators.tables import conform_schema
-from tidewater.session import run_database, run_folder
+from tidewater.session import path_exists, run_database, run_folder
 from tidewater.sinks.files import hourly_csv_append_new, hourly_csv_sink, read_hourly_csv
 from tidewater.sinks.tables import load_report, partition_retention
 from tidewater.tables import read_messages, read_table
@@ -223,6 +223,34 @@ def latest_videos(items: DataFrame) -> DataFrame:
     )
 
 
+VIDEO_STATE_COLUMNS = ["videoId", "kind", "publishedAt", "channelId", "title", "description", "last_publish_time"]
+
+
+def merge_video_state(spark: SparkSession, items: DataFrame, state_path: str, stage_path: str) -> DataFrame:
+    """Merge the latest version of each video in ``items`` into the state at ``state_path``.
+
+    Stored and new versions are compared by (publish time, message id,
+    position); the newest stays. The merged state is staged completely, then
+    replaces the stored one, so a failed run leaves the old state readable.
+    """
+    order_cols = ["last_publish_time", "_mid", "_pos"]
+    new = items.filter(F.col("videoId").isNotNull()).select(
+        "videoId", "kind", F.col("publishedAt_ts").alias("publishedAt"), "channelId", "title", "description",
+        F.col("publish_time").alias("last_publish_time"), F.col("message_id").alias("_mid"),
+        F.col("position").alias("_pos"),
+    )
+    merged = new
+    if path_exists(spark, state_path):
+        merged = spark.read.parquet(state_path).unionByName(new)
+    winner = F.max_by(F.struct(*[c for c in merged.columns if c != "videoId"]), F.struct(*order_cols))
+    latest = merged.groupBy("videoId").agg(winner.alias("_w")).select("videoId", "_w.*")
+    latest.write.mode("overwrite").parquet(stage_path)
+    spark.read.parquet(stage_path).write.mode("overwrite").parquet(state_path)
+    return spark.read.parquet(state_path).select(*VIDEO_STATE_COLUMNS)
+
+
 def video_current_titles(spark: SparkSession, root: str) -> DataFrame:
-    """The latest known version of each video."""
-    return latest_videos(E.video_items(read_messages(spark, root, "video_messages"), distinct=False))
+    """The latest known version of each video, merged into a current-state table."""
+    out = run_folder(spark, "videos")
+    items = E.video_items(read_messages(spark, root, "video_messages"), distinct=False)
+    return merge_video_state(spark, items, f"{out}/state", f"{out}/staging/state")

@@ -255,7 +255,8 @@ def cdc_flatten(changes: DataFrame, row_schema: T.StructType = ROW_IMAGE, source
 
 def changelog(messages: DataFrame) -> DataFrame:
     """The flat change log: one row per distinct valid change, in log columns."""
-    return cdc_flatten(distinct_changes(valid_changes(messages).drop("text")))
+    valid = valid_changes(messages).select("table", "lsn", "message_id", "payload")
+    return cdc_flatten(distinct_changes(valid))
 
 
 def cdc_flatten_mixed(envelopes: DataFrame) -> DataFrame:

@@ -134,3 +134,28 @@ def test_scalar_udf_is_batched(spark):
     assert [r["u"] for r in out.collect()] == ["AA", None, "BCBC"]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan
+
+
+def test_listen_for_a_fixed_time(spark, tmp_dir):
+    from tidewater.streaming.sources import listen_for
+
+    landing = landing_with_files(spark, tmp_dir)
+    sink = CL.ChangelogSink(spark, f"{tmp_dir}/log", f"{tmp_dir}/rejects")
+    query = listen_for(message_stream(spark, landing + "/*"), sink, f"{tmp_dir}/cp", seconds=15, interval="1 second")
+    assert not query.isActive
+    assert CL.read_changelog(spark, f"{tmp_dir}/log").count() == 6
+
+
+def test_flatten_mixed_from_inferred_envelopes(spark):
+    from tidewater.sources.files import json_infer_scan
+
+    # Made-up envelopes of two tables with different row columns.
+    texts = [json.dumps(change(0, 1, 1, "c", 1000)),
+             json.dumps({"payload": {"before": None, "after": {"id": 5, "code": "B5"}, "op": "r",
+                                     "source": {"table": "branches", "lsn": 2, "ts_ms": 1, "name": "src"}}})]
+    env = json_infer_scan(spark, spark.createDataFrame([(t,) for t in texts], "text string"))
+    flat = ch.cdc_flatten_mixed(env)
+    rows = {r["table"]: r for r in flat.collect()}
+    assert {"id", "row_name", "balance", "code", "table", "lsn", "op"} <= set(flat.columns)
+    assert rows["branches"]["code"] == "B5" and rows["branches"]["row_name"] is None
+    assert rows["accounts"]["row_name"] == "n1"

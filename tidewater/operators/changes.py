@@ -266,23 +266,25 @@ def cdc_flatten_mixed(envelopes: DataFrame) -> DataFrame:
     the row image columns are the union of all ``after`` and ``before`` fields.
     """
     payload_type = envelopes.schema["payload"].dataType
-    images = {}
-    for side in ("after", "before"):
-        if side in payload_type.fieldNames():
-            for f in payload_type[side].dataType.fields:
-                images.setdefault(f.name, f.dataType)
+    sides = [s for s in ("after", "before")
+             if s in payload_type.fieldNames() and isinstance(payload_type[s].dataType, T.StructType)]
+    images: dict[str, T.DataType] = {}
+    for side in sides:
+        for f in payload_type[side].dataType.fields:
+            images.setdefault(f.name, f.dataType)
     source_fields = payload_type["source"].dataType.fieldNames() if "source" in payload_type.fieldNames() else []
     taken = {n.lower() for n in source_fields} | {"op"}
     p = F.col("payload")
 
     def side_field(side: str, name: str) -> Column:
-        fields = payload_type[side].dataType.fieldNames() if side in payload_type.fieldNames() else []
-        return p[side][name] if name in fields else F.lit(None)
+        if side in sides and name in payload_type[side].dataType.fieldNames():
+            return p[side][name]
+        return F.lit(None)
 
+    after_present = p["after"].isNotNull() if "after" in sides else F.lit(False)
     cols = []
     for name, dtype in images.items():
-        value = F.when(p["after"].isNotNull() if "after" in payload_type.fieldNames() else F.lit(False),
-                       side_field("after", name)).otherwise(side_field("before", name))
+        value = F.when(after_present, side_field("after", name)).otherwise(side_field("before", name))
         cols.append(value.cast(dtype).alias(f"row_{name}" if name.lower() in taken else name))
     cols += [p["source"][n].alias(n) for n in source_fields if n.lower() != "op"]
     cols.append(p["op"].alias("op"))

@@ -160,6 +160,27 @@ def transfers_state_as_of(spark: SparkSession, root: str, as_of: _dt.datetime =
     return state.select("id", *TRANSFER_FIELDS, F.col("lsn").alias("last_lsn"))
 
 
+def cdc_transaction_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per source transaction: its changes, tables touched, and how far apart its messages were published.
+
+    A transaction whose changes reach the queue over a long span is visible
+    only in part to readers of the change log until the last one lands.
+    """
+    valid = ch.valid_changes(_messages(spark, root)).select(
+        "table", "lsn", "message_id", "publish_time", "op", "ts_ms", F.col("payload.source.txId").alias("txId")
+    )
+    changes = ch.distinct_changes(valid).filter(F.col("txId").isNotNull())
+    return changes.groupBy("txId").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count_distinct("table").alias("n_tables"),
+        F.min("ts_ms").alias("first_ts_ms"),
+        F.max("ts_ms").alias("last_ts_ms"),
+        F.min("publish_time").alias("first_publish_time"),
+        F.max("publish_time").alias("last_publish_time"),
+        (F.unix_millis(F.max("publish_time")) - F.unix_millis(F.min("publish_time"))).alias("publish_spread_ms"),
+    )
+
+
 def change_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per table and row-image field: how many changes sent it, first and last commit time."""
     valid = ch.valid_changes(_messages(spark, root)).select("table", "lsn", "message_id", "ts_ms", "text")

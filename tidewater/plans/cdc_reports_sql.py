@@ -146,6 +146,19 @@ FROM acc
 WHERE op <> 'd'
 """.replace("{balance}", _IMAGE_DECIMAL.replace("{field}", "balance"))
 
+CDC_TRANSACTION_SPREAD = VALID_CHANGES.replace(
+    "arg_min(side, message_id) AS side",
+    "arg_min(side, message_id) AS side, arg_min(TRY_CAST(json_extract_string(js, '$.payload.source.txId') AS BIGINT),"
+    " message_id) AS tx",
+) + r"""
+SELECT tx AS "txId", count(*) AS n_changes, count(DISTINCT tbl) AS n_tables, min(ts_ms) AS first_ts_ms,
+       max(ts_ms) AS last_ts_ms, min(publish_time) AS first_publish_time, max(publish_time) AS last_publish_time,
+       epoch_ms(max(publish_time)) - epoch_ms(min(publish_time)) AS publish_spread_ms
+FROM changes
+WHERE tx IS NOT NULL
+GROUP BY tx
+"""
+
 CHANGE_FIELD_INVENTORY = VALID_CHANGES + r"""
 , keys AS (
     SELECT tbl, ts_ms, unnest(json_keys(js, '$.payload.' || side)) AS field FROM changes

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.times import archive_key, epoch_ms_to_timestamp
 from tidewater.operators import changes as ch
 from tidewater.operators.quantiles import nearest_rank_quantiles
-from tidewater.session import materialize
+from tidewater.session import materialize, run_database, run_folder
+from tidewater.sinks.tables import table_overwrite
 from tidewater.tables import read_messages
 
 MESSAGES = "change_messages"
@@ -189,9 +190,6 @@ def change_field_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def accounts_current_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the current account state as a table replaced from a staged copy, and return it."""
-    from tidewater.session import run_database, run_folder
-    from tidewater.sinks.tables import table_overwrite
-
     out = out or run_folder(spark, "accounts")
     database = run_database(spark, out, "state")
     stage = f"{out}/staging/accounts"

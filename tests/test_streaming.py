@@ -159,3 +159,30 @@ def test_flatten_mixed_from_inferred_envelopes(spark):
     assert {"id", "row_name", "balance", "code", "table", "lsn", "op"} <= set(flat.columns)
     assert rows["branches"]["code"] == "B5" and rows["branches"]["row_name"] is None
     assert rows["accounts"]["row_name"] == "n1"
+
+
+def test_sinks_absorb_a_replayed_batch(spark, tmp_dir):
+    batch = spark.createDataFrame(
+        [(mid, None, None, json.dumps(p).encode()) for mid, p in batches_of_changes()[1] + batches_of_changes()[2]],
+        MESSAGE_SCHEMA)
+    upsert = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/stage", fields=ACCOUNT_FIELDS, buckets=4)
+    archive = CL.ArchiveSink(spark, f"{tmp_dir}/archive")
+    for _ in range(2):
+        upsert(batch, 7)
+        archive(batch, 7)
+    state = sorted((r["id"], r["last_lsn"]) for r in CL.read_state(spark, f"{tmp_dir}/state", ACCOUNT_FIELDS).collect())
+    assert state == [(7, 9)]
+    arch = CL.read_archive(spark, f"{tmp_dir}/archive")
+    assert arch.count() == arch.select("message_id").distinct().count() == 5
+
+
+def test_log_keeps_smallest_carrier(spark, tmp_dir):
+    # The same change carried by two made-up message ids, the larger one first.
+    later = [("m9", change(0, 7, 50, "c", 1000)), ("m8", change(1, 7, 51, "u", 2000))]
+    earlier = [("m1", change(0, 7, 50, "c", 1000))]
+    sink = CL.ChangelogSink(spark, f"{tmp_dir}/log")
+    for n, b in enumerate([later, earlier]):
+        rows = [(mid, None, None, json.dumps(p).encode()) for mid, p in b]
+        sink(spark.createDataFrame(rows, MESSAGE_SCHEMA), n)
+    got = sorted((r["lsn"], r["message_id"]) for r in CL.read_changelog(spark, f"{tmp_dir}/log").collect())
+    assert got == [(50, "m1"), (51, "m8")]

@@ -55,7 +55,8 @@ def split_records(files: DataFrame, path: str = "file_path", content: str = "con
     """
     text = F.col(content)
     body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
-    lines = files.select(F.col(path).alias("file_path"), F.split(body, "\n", -1).alias("_lines"))
+    lines = parse_once(files.select(F.col(path).alias("file_path"), F.col(content)), "_lines",
+                       F.split(body, "\n", -1))
     lines = lines.select("file_path", F.posexplode("_lines").alias("line_no", "line"))
     lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
     by_file = Window.partitionBy("file_path").orderBy("line_no")

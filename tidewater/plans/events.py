@@ -21,7 +21,7 @@ from tidewater.functions.times import time_parts
 from tidewater.operators import events as E
 from tidewater.operators.tables import conform_schema
 from tidewater.session import path_exists, run_database, run_folder
-from tidewater.sinks.files import hourly_csv_append_new, hourly_csv_sink, read_hourly_csv
+from tidewater.sinks.files import hourly_csv_append_new, read_hourly_csv
 from tidewater.sinks.tables import load_report, partition_retention
 from tidewater.tables import read_messages, read_table
 
@@ -172,10 +172,17 @@ def reading_partition_expiry(spark: SparkSession, root: str, as_of: _dt.date = A
     return report
 
 
+def write_hourly_files(spark: SparkSession, messages: DataFrame, feed: Feed, out: str) -> None:
+    """Append a feed's distinct records to its hourly CSV tree; a rerun adds no row twice."""
+    good, _ = feed.records(messages)
+    hourly_csv_append_new(spark, good, out, feed.ts, feed.schema, feed.wall_clock)
+
+
 def _hourly_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     out = run_folder(spark, "hourly")
-    good, _ = feed.records(read_table(spark, root, feed.table))
-    hourly_csv_sink(good, out, feed.ts, feed.wall_clock)
+    messages = read_table(spark, root, feed.table)
+    write_hourly_files(spark, messages, feed, out)
+    write_hourly_files(spark, messages, feed, out)
     return read_hourly_csv(spark, out, feed.schema)
 
 

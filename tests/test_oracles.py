@@ -18,6 +18,7 @@ CASES = [
     (cdc_reports.change_field_inventory, sql.CHANGE_FIELD_INVENTORY),
     (cdc_reports.change_message_decode, sql.CHANGE_MESSAGE_DECODE),
     (cdc_reports.cdc_transaction_spread, sql.CDC_TRANSACTION_SPREAD),
+    (cdc_reports.change_reject_quarantine, sql.CHANGE_REJECT_QUARANTINE),
 ]
 
 

@@ -19,6 +19,8 @@ CASES = [
     (events.video_item_explode, events_sql.VIDEO_ITEM_EXPLODE),
     (events.video_time_parts, events_sql.VIDEO_TIME_PARTS),
     (wal.wal_slot_capture, wal_sql.WAL_SLOT_CAPTURE),
+    (events.reading_partition_expiry, events_sql.READING_PARTITION_EXPIRY),
+    (events.video_current_titles, events_sql.VIDEO_CURRENT_TITLES),
     (wal.wal_daily_kind_summary, wal_sql.WAL_DAILY_KIND_SUMMARY),
 ]
 

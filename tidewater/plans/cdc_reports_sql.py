@@ -177,3 +177,29 @@ SELECT DISTINCT message_id,
        CASE WHEN octet_length(data) > 0 THEN try(decode(data)) END AS text
 FROM change_messages
 """
+
+# Messages that are not valid changes, with the first failing check.
+CHANGE_REJECT_QUARANTINE = r"""
+WITH msgs AS (SELECT DISTINCT message_id, publish_time, ordering_key, data FROM change_messages),
+decoded AS (SELECT *, try(decode(data)) AS txt FROM msgs),
+texts AS (
+    SELECT *, CASE WHEN regexp_matches(txt, '^\s*\{\s*''') THEN replace(txt, '''', '"') ELSE txt END AS js
+    FROM decoded
+),
+parsed AS (
+    SELECT *, CASE WHEN json_valid(js) THEN js END AS vjs FROM texts
+),
+checked AS (
+    SELECT message_id, publish_time, ordering_key,
+           CASE WHEN data IS NULL THEN 'null'
+                WHEN octet_length(data) = 0 THEN 'empty'
+                WHEN txt IS NULL THEN 'utf8'
+                WHEN vjs IS NULL OR json_type(vjs) <> 'OBJECT' THEN 'json'
+                WHEN coalesce(json_extract_string(vjs, '$.payload.op'), '') NOT IN ('c', 'u', 'd', 'r')
+                     OR json_extract_string(vjs, '$.payload.source.table') IS NULL
+                     OR TRY_CAST(json_extract_string(vjs, '$.payload.source.lsn') AS BIGINT) IS NULL THEN 'envelope'
+           END AS reason
+    FROM parsed
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""

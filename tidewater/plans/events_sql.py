@@ -74,3 +74,39 @@ SELECT p AS "publishedAt", strftime(ts, '%Y') AS year, strftime(ts, '%m') AS mon
        strftime(ts, '%H') AS hour
 FROM parsed WHERE ts IS NOT NULL
 """
+
+# Days of distinct valid readings with their row counts and whether they are 90 days old as of 2025-04-20.
+READING_PARTITION_EXPIRY = _READING_RECORDS + r"""
+, good AS (SELECT DISTINCT gender, data, "Check", ts FROM timed WHERE ts IS NOT NULL)
+SELECT CAST(ts AS DATE) AS day, count(*) AS n_rows, CAST(ts AS DATE) + INTERVAL 90 DAY <= DATE '2025-04-20' AS expired
+FROM good GROUP BY CAST(ts AS DATE)
+"""
+
+# Latest item per videoId over every message (copies included): publish time, message id, position.
+VIDEO_CURRENT_TITLES = r"""
+WITH docs AS (SELECT message_id, publish_time, try(decode(data)) AS txt FROM video_messages),
+arrays AS (
+    SELECT message_id, publish_time, json_extract(txt, '$.items') AS arr FROM docs
+    WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt, '$.items') = 'ARRAY'
+),
+items AS (
+    SELECT message_id, publish_time, i AS position, json_extract(arr, '$[' || i || ']') AS r
+    FROM arrays, range(CAST(json_array_length(arr) AS BIGINT)) AS t(i)
+),
+fields AS (
+    SELECT message_id, publish_time, position,
+           json_extract_string(r, '$.videoId') AS vid, json_extract_string(r, '$.kind') AS kind,
+           json_extract_string(r, '$.publishedAt') AS p, json_extract_string(r, '$.channelId') AS ch,
+           json_extract_string(r, '$.title') AS title, json_extract_string(r, '$.description') AS description
+    FROM items
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY vid ORDER BY publish_time DESC, message_id DESC, position DESC) AS rn
+    FROM fields WHERE vid IS NOT NULL
+)
+SELECT vid AS "videoId", kind,
+       CASE WHEN regexp_full_match(p, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(p, '%Y-%m-%d %H:%M:%S') END
+           AS "publishedAt",
+       ch AS "channelId", title, description, publish_time AS last_publish_time
+FROM ranked WHERE rn = 1
+"""

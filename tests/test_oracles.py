@@ -19,6 +19,7 @@ CASES = [
     (cdc_reports.change_message_decode, sql.CHANGE_MESSAGE_DECODE),
     (cdc_reports.cdc_transaction_spread, sql.CDC_TRANSACTION_SPREAD),
     (cdc_reports.change_reject_quarantine, sql.CHANGE_REJECT_QUARANTINE),
+    (cdc_reports.changelog_rows, sql.CHANGELOG_ROWS),
 ]
 
 

@@ -203,3 +203,31 @@ checked AS (
 )
 SELECT * FROM checked WHERE reason IS NOT NULL
 """
+
+# One row per distinct valid change in change-log columns; decimals taken from the text.
+_IMAGE_TEXT = "json_extract_string(js, '$.payload.' || side || '.{f}')"
+_IMAGE_LONG = "TRY_CAST(json_extract_string(js, '$.payload.' || side || '.{f}') AS BIGINT)"
+CHANGELOG_ROWS = VALID_CHANGES + r"""
+SELECT id,
+       {name} AS row_name, {email} AS email, {balance} AS balance, {status} AS status,
+       {branch_id} AS branch_id, {updated_at} AS updated_at, {tier} AS tier, {account_id} AS account_id,
+       {amount} AS amount, {currency} AS currency, {memo} AS memo, {created_at} AS created_at,
+       {code} AS code, {city} AS city,
+       json_extract_string(js, '$.payload.source.version') AS version,
+       json_extract_string(js, '$.payload.source.connector') AS connector,
+       json_extract_string(js, '$.payload.source.name') AS name,
+       ts_ms,
+       json_extract_string(js, '$.payload.source.snapshot') AS snapshot,
+       json_extract_string(js, '$.payload.source.db') AS db,
+       json_extract_string(js, '$.payload.source.schema') AS schema,
+       tbl AS "table",
+       TRY_CAST(json_extract_string(js, '$.payload.source.txId') AS BIGINT) AS "txId",
+       lsn, op
+FROM changes
+"""
+for _f in ("name", "email", "status", "tier", "currency", "memo", "code", "city"):
+    CHANGELOG_ROWS = CHANGELOG_ROWS.replace("{" + _f + "}", _IMAGE_TEXT.replace("{f}", _f))
+for _f in ("branch_id", "updated_at", "account_id", "created_at"):
+    CHANGELOG_ROWS = CHANGELOG_ROWS.replace("{" + _f + "}", _IMAGE_LONG.replace("{f}", _f))
+for _f in ("balance", "amount"):
+    CHANGELOG_ROWS = CHANGELOG_ROWS.replace("{" + _f + "}", _IMAGE_DECIMAL.replace("{field}", _f))

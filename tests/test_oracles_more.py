@@ -21,6 +21,10 @@ CASES = [
     (wal.wal_slot_capture, wal_sql.WAL_SLOT_CAPTURE),
     (events.reading_partition_expiry, events_sql.READING_PARTITION_EXPIRY),
     (events.video_current_titles, events_sql.VIDEO_CURRENT_TITLES),
+    (events.reading_event_ingest, events_sql.READING_EVENT_INGEST),
+    (events.reading_hourly_files, events_sql.READING_HOURLY_FILES),
+    (events.video_event_ingest, events_sql.VIDEO_EVENT_INGEST),
+    (events.video_hourly_files, events_sql.VIDEO_HOURLY_FILES),
     (wal.wal_daily_kind_summary, wal_sql.WAL_DAILY_KIND_SUMMARY),
 ]
 

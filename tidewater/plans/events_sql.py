@@ -110,3 +110,46 @@ SELECT vid AS "videoId", kind,
        ch AS "channelId", title, description, publish_time AS last_publish_time
 FROM ranked WHERE rn = 1
 """
+
+_READINGS_KEPT = _READING_RECORDS + r"""
+, good AS (SELECT DISTINCT gender, data, "Check", ts FROM timed WHERE ts IS NOT NULL)
+"""
+
+# Distinct valid readings whose day is within 90 days of 2025-04-20.
+READING_EVENT_INGEST = _READINGS_KEPT + r"""
+SELECT gender, data, "Check", ts AT TIME ZONE 'UTC' AS date, CAST(ts AS DATE) AS day
+FROM good WHERE CAST(ts AS DATE) + INTERVAL 90 DAY > DATE '2025-04-20'
+"""
+
+# Distinct valid readings with their UTC hour folders.
+READING_HOURLY_FILES = _READINGS_KEPT + r"""
+SELECT gender, data, "Check", ts AT TIME ZONE 'UTC' AS date, strftime(ts, '%Y') AS year, strftime(ts, '%m') AS month,
+       strftime(ts, '%d') AS day, strftime(ts, '%H') AS hour
+FROM good
+"""
+
+_VIDEO_GOOD = _VIDEO_ITEMS + r"""
+, fields AS (
+    SELECT json_extract_string(r, '$.kind') AS kind, json_extract_string(r, '$.videoId') AS vid,
+           json_extract_string(r, '$.publishedAt') AS p, json_extract_string(r, '$.channelId') AS ch,
+           json_extract_string(r, '$.title') AS title, json_extract_string(r, '$.description') AS description
+    FROM items
+),
+good AS (
+    SELECT DISTINCT kind, vid, try_strptime(p, '%Y-%m-%d %H:%M:%S') AS ts, ch, title, description FROM fields
+    WHERE regexp_full_match(p, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND try_strptime(p, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+)
+"""
+
+# Distinct valid video items whose day is within 90 days of 2025-04-20.
+VIDEO_EVENT_INGEST = _VIDEO_GOOD + r"""
+SELECT kind, vid AS "videoId", ts AS "publishedAt", ch AS "channelId", title, description, CAST(ts AS DATE) AS day
+FROM good WHERE CAST(ts AS DATE) + INTERVAL 90 DAY > DATE '2025-04-20'
+"""
+
+# Distinct valid video items with their hour folders.
+VIDEO_HOURLY_FILES = _VIDEO_GOOD + r"""
+SELECT kind, vid AS "videoId", ts AS "publishedAt", ch AS "channelId", title, description,
+       strftime(ts, '%Y') AS year, strftime(ts, '%m') AS month, strftime(ts, '%d') AS day, strftime(ts, '%H') AS hour
+FROM good
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import id_files, packing, token_counts
+from tidewater.llm import id_files, packing, substring_dedup, token_counts
 from tidewater.llm.encoders import tokenizer_file
 from tidewater.tables import read_table
 
@@ -22,3 +22,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document written as token ids to Arrow files and read back."""
     return id_files.id_file_round_trip(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 20 words or more that stand earlier in the corpus, removed from every document."""
+    return substring_dedup.passage_dedup_report(read_table(spark, folder, "documents"))

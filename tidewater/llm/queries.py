@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import id_files, packing, substring_dedup, token_counts
 from tidewater.llm.encoders import tokenizer_file
+from tidewater.llm.near_duplicates import near_duplicate_classes
 from tidewater.tables import read_table
 
 
@@ -27,3 +28,8 @@ def corpus_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 20 words or more that stand earlier in the corpus, removed from every document."""
     return substring_dedup.passage_dedup_report(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document: shingles of five words, similarity 0.8 or more."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))

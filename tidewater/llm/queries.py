@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import id_files, packing, substring_dedup, token_counts
+from tidewater.llm import id_files, languages, packing, substring_dedup, token_counts
+from tidewater.llm.decontamination import find_leaks
 from tidewater.llm.encoders import tokenizer_file
 from tidewater.llm.near_duplicates import near_duplicate_classes
 from tidewater.tables import read_table
@@ -33,3 +34,13 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document: shingles of five words, similarity 0.8 or more."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds an item of the benchmark, with the item."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them."""
+    return languages.document_languages(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))

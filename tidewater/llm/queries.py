@@ -8,6 +8,8 @@ from tidewater.llm import id_files, languages, packing, substring_dedup, token_c
 from tidewater.llm.decontamination import find_leaks
 from tidewater.llm.encoders import tokenizer_file
 from tidewater.llm.near_duplicates import near_duplicate_classes
+from tidewater.llm.personal_data import personal_data_report
+from tidewater.llm.quality_rules import judge_quality
 from tidewater.tables import read_table
 
 
@@ -44,3 +46,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from two thirds of them."""
     return languages.document_languages(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document, certified per language."""
+    return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    return personal_data_report(read_table(spark, folder, "documents"))

@@ -27,7 +27,7 @@ from tidewater.session import materialize, run_folder
 
 REGISTERS = 64
 BAND = 4
-LEADERS = 2
+LEADERS = 4
 RANK = "_rank"
 
 
@@ -140,8 +140,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, words:
      .mapInArrow(compared, "id long, shingles array<int>").write.parquet(sets_folder))
     sets = spark.read.parquet(sets_folder)
 
-    links = compare_with_leaders(members, sets, threshold)
-    classes = components(links)
+    classes = compare_with_leaders(members, sets, threshold)
     shared = rows.join(copies.select("copy", "copy_too", "first"), ["copy", "copy_too"], "left").select(
         "id", F.when(F.size("buckets") > 0, F.col("first")).otherwise(F.col("id")).alias("first"))
     found = shared.join(classes.withColumnRenamed("id", "first"), "first", "left").select(
@@ -151,32 +150,38 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, words:
 
 
 def compare_with_leaders(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Verified links ``a``, ``b`` between members of a bucket and its leaders, in turns until none is new."""
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    done, labelled, turn = None, members.withColumn("class_id", F.col("id")), 0
+    """The class of every linked document: ``id`` and ``class_id``.
+
+    First all members of a bucket are compared with its smallest id. In later turns, buckets
+    with members of different classes compare them with members of a few classes drawn by
+    hash, until a turn finds no link. Each turn makes a few pairs for every member.
+    """
+    classes, labelled, turn = None, members.withColumn("class_id", F.col("id")), 0
     while True:
-        by = [F.xxhash64("id", "bucket", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
-        chosen = [F.min_by("id", b) for b in by]
-        if not turn:
-            chosen[0] = F.min("id")
-        mixed = labelled.groupBy("bucket").agg(F.array(*chosen).alias("leaders"), F.min("class_id").alias("low"),
-                                               F.max("class_id").alias("high")).filter("low != high")
-        led = labelled.join(mixed.select("bucket", F.explode("leaders").alias("leader")), "bucket")
-        pairs = led.filter("id != leader").select(F.least("id", "leader").alias("a"),
-                                                  F.greatest("id", "leader").alias("b")).distinct()
+        drawn = [F.min_by(F.struct("id", "class_id"), F.struct(
+            F.xxhash64("class_id", "bucket", F.lit(turn * LEADERS + i)), F.xxhash64("id", F.lit(turn))))
+            for i in range(LEADERS)] if turn else [F.min(F.struct("id", "class_id"))]
+        leaders = labelled.groupBy("bucket").agg(
+            F.array(*drawn).alias("leaders"), F.min("class_id").alias("low"),
+            F.max("class_id").alias("high")).filter("low != high")
+        leaders = leaders.select("bucket", F.explode("leaders").alias("leader"))
+        pairs = labelled.join(leaders, "bucket").filter("class_id != leader.class_id").select(
+            F.struct("id", "class_id").alias("member"), "leader")
+        pairs = pairs.select(F.least("member", "leader").alias("x"), F.greatest("member", "leader").alias("y")).distinct()
+        new = materialize(verified(pairs.select(
+            F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.class_id").alias("class_a"),
+            F.col("y.class_id").alias("class_b")), sets, threshold))
+        if turn and new.isEmpty():
+            return classes
+        # Classes are joined, not documents: one link between two classes is enough.
+        joined = components(new.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
+        joined = joined.toDF("class_id", "next")
         if turn:
-            own = classes.select("id", "class_id")
-            pairs = pairs.join(done, ["a", "b"], "left_anti")
-            pairs = pairs.join(own.toDF("a", "class_a"), "a", "left").join(own.toDF("b", "class_b"), "b", "left")
-            pairs = pairs.filter("coalesce(class_a, a) != coalesce(class_b, b)").select("a", "b")
-        pairs = materialize(pairs)
-        new = materialize(verified(pairs, sets, threshold))
-        if new.isEmpty():
-            return links
-        links = links.union(new)
-        done = pairs if done is None else done.union(pairs)
-        classes = components(links)
+            classes = classes.join(joined, "class_id", "full").select(
+                F.coalesce("id", "class_id").alias("id"), F.coalesce("next", "class_id").alias("class_id"))
+            classes = materialize(classes.distinct())
+        else:
+            classes = joined.toDF("id", "class_id")
         labelled = materialize(members.join(classes, "id", "left").select(
             "bucket", "id", F.coalesce("class_id", "id").alias("class_id")))
         turn += 1
@@ -187,4 +192,4 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
     joined = pairs.join(right, "b").join(left, "a")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return joined.filter(both >= threshold * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    return joined.filter(both >= threshold * (F.size("of_a") + F.size("of_b") - both)).drop("of_a", "of_b")

@@ -27,7 +27,7 @@ from tidewater.session import materialize, run_folder
 
 REGISTERS = 64
 BAND = 4
-LEADERS = 4
+LEADERS = 2
 RANK = "_rank"
 
 

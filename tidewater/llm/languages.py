@@ -25,7 +25,7 @@ from tidewater.llm.words import byte_slices, split_words
 from tidewater.session import materialize
 
 WORD_START = "▁"
-LONGEST_PIECE = 16
+LONGEST_PIECE = 10
 LONGEST_RUN = 32
 RARE = 1e-9
 CACHED_WORDS = 600_000
@@ -58,21 +58,6 @@ def letter_runs(word: str) -> list[str]:
             for run in LETTERS.findall(word) for i in range(0, len(run), LONGEST_RUN)]
 
 
-def forward(run: str, pieces: Table, languages: int) -> list[list[float]]:
-    """Per position, the probability in each language of all segmentations of what is before it."""
-    reached = [[1.0] * languages]
-    for end in range(1, len(run) + 1):
-        total = [0.0] * languages
-        for start in range(max(0, end - LONGEST_PIECE), end):
-            if piece := pieces.get(run[start:end]):
-                before = reached[start]
-                total = [t + b * p for t, b, p in zip(total, before, piece)]
-        if run[end - 1:end] not in pieces:
-            total = [t + b * RARE for t, b in zip(total, reached[end - 1])]
-        reached.append(total)
-    return reached
-
-
 def expected_pieces(run: str, pieces: dict[str, float], count: int, found: dict[str, float]) -> None:
     """Add how often each piece is expected in ``count`` copies of a run, over all its segmentations."""
     size = len(run)
@@ -135,16 +120,46 @@ def learn_languages(labelled: DataFrame, vocabulary: str, documents_per_language
 
 
 class Scorer:
-    """Log probabilities of words in every language, each word scored once."""
+    """Log probabilities of words in every language; each run of letters is scored once."""
 
     def __init__(self, model: LanguageModel) -> None:
-        self.model, self.size = model, len(model.languages)
-        self.known: dict[str, tuple[float, ...]] = {}
-
-    def word(self, word: str) -> tuple[float, ...]:
-        total = (0.0,) * self.size
-        for run in letter_runs(word):
-            total = tuple(t + math.log(p) for t, p in zip(total, forward(run, self.model.pieces, self.size)[-1]))
+        self.languages = model.languages
+        self.number = {piece: i for i, piece in enumerate(model.pieces)}
+        # The last row is for a letter that no piece has.
+        self.table = np.array([*model.pieces.values(), (RARE,) * len(model.languages)])
+        self.known: dict[str, np.ndarray] = {}
+
+    def forward(self, runs: list[str]) -> np.ndarray:
+        """Log probability of each run in each language, summed over all its segmentations.
+
+        Pieces found in the runs are put in the order of their end and start, so that each
+        step of the forward algorithm is taken for all runs at once.
+        """
+        get, unknown = self.number.get, len(self.table) - 1
+        found = np.sort(np.fromiter((
+            ((end << 6 | start) << 24 | i) << 17 | piece
+            for i, run in enumerate(runs) for start in range(len(run))
+            for end in range(start + 1, min(len(run), start + LONGEST_PIECE) + 1)
+            if (piece := get(run[start:end], unknown if end == start + 1 else -1)) >= 0), np.int64))
+        row, piece, step = found >> 17 & 0xFFFFFF, found & 0x1FFFF, found >> 41
+        reached = np.zeros((LONGEST_RUN + 2, len(runs), len(self.languages)))
+        reached[0] = 1
+        edges = np.flatnonzero(np.diff(step, prepend=-1, append=-1))
+        for a, b in zip(edges[:-1], edges[1:]):
+            end, start = divmod(int(step[a]), 64)
+            reached[end, row[a:b]] += reached[start, row[a:b]] * self.table[piece[a:b]]
+        return np.log(reached[[len(run) for run in runs], np.arange(len(runs))])
+
+    def words(self, words: np.ndarray) -> np.ndarray:
+        """Log probability of each word in each language: the sum over its runs of letters."""
+        runs = [letter_runs(word) for word in words]
+        new = sorted({run for each in runs for run in each if run not in self.known})
+        for i in range(0, len(new), 20_000):
+            self.known.update(zip(new[i:i + 20_000], self.forward(new[i:i + 20_000])))
+        of = np.repeat(np.arange(len(runs)), [len(each) for each in runs])
+        total = np.zeros((len(runs), len(self.languages)))
+        if len(of):
+            np.add.at(total, of, np.array([self.known[run] for each in runs for run in each]))
         return total
 
     def score(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -152,17 +167,14 @@ class Scorer:
         words, codes, starts = split_words(texts, lower=True)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self.word(word)
-        table = np.array([self.known[w] for w in words], float).reshape(-1, self.size)
-        total = np.empty((len(texts), self.size))
-        for i in range(self.size):
+        table = self.words(words)
+        total = np.empty((len(texts), len(self.languages)))
+        for i in range(len(self.languages)):
             total[:, i] = np.diff(np.concatenate([[0], np.cumsum(table[codes, i])])[starts])
         best = total.argmax(axis=1)
         score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        names = [self.model.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)]
+        names = [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)]
         return names, np.where(lettered, score, 0.0)
 
 

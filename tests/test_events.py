@@ -84,3 +84,13 @@ def test_video_state_merge_keeps_newest(spark, tmp_dir):
     merge_video_state(spark, E.video_items(msgs("m2", 5, "new")), state, stage)
     out = merge_video_state(spark, E.video_items(msgs("m1", 3, "old")), state, stage + "2").collect()
     assert [(r["videoId"], r["title"]) for r in out] == [("v1", "new")]
+
+
+def test_odd_elements_do_not_hide_good_records(spark):
+    # Made-up messages: mixed elements, single quotes, text after the object, values of other types.
+    texts = ['{"records":[{"gender":"F","data":7},"x",null,{"gender":5,"data":"8","Check":true}]}',
+             "{'records':[{'gender':'F'}]}", '{"records":[{"gender":"F"}]} tail']
+    rows = spark.createDataFrame([(bytearray(t.encode()),) for t in texts], "data binary")
+    found = E.explode_records(rows, "records", E.READING_FIELDS, integers=("data",)).orderBy("position").collect()
+    assert [(r.position, r.gender, r.data, r.Check) for r in found] == [
+        (0, "F", "7", None), (1, None, None, None), (2, None, None, None), (3, None, "8", None)]

@@ -79,3 +79,16 @@ def test_drop_malformed_from_files(spark, tmp_dir):
     good, bad = drop_malformed(spark, path, SMALL, os.path.join(tmp_dir, "stage"))
     assert sorted((r["id"], r["d"]) for r in good.collect()) == [(1, "ok"), (7, "l1\nl2"), (9, 'say "hi"')]
     assert bad.count() == 1
+
+
+def test_a_stray_quote_stays_in_its_own_record(spark):
+    # Made-up file: a quote inside an unquoted field, CRLF inside quotes, a blank line, an open quote at the end.
+    text = 'h\ta\n1\t5" pipe\n2\t"x\r\ny\t""z"""\r\n\n3\t"open\n'
+    rows = P.split_records(spark.createDataFrame([("f", text)], "file_path string, content string"))
+    got = {r.record_no: r.fields for r in rows.select("record_no", P.split_fields(rows.record).alias("fields")).collect()}
+    assert got == {1: ["1", '5" pipe'], 2: ["2", '"x\r\ny\t""z"""'], 3: [""], 4: ["3", '"open']}
+
+
+def test_an_integer_with_a_line_feed_is_malformed(spark):
+    one = spark.createDataFrame([("12\n",), ("12",)], "t string")
+    assert [r[0] for r in one.select(one.t.rlike(P.INT_TEXT)).collect()] == [False, True]

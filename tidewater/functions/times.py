@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 # Event-time text accepted by the event feeds: exactly YYYY-MM-DD HH:MM:SS.
-PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 PLAIN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 

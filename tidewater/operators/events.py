@@ -19,22 +19,32 @@ READING_FIELDS = ["gender", "data", "Check", "date"]
 # Fields of one video item.
 VIDEO_FIELDS = ["kind", "videoId", "publishedAt", "channelId", "title", "description"]
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
-def explode_records(messages: DataFrame, field: str, fields: list[str], keep: list[str] = ()) -> DataFrame:
+def explode_records(messages: DataFrame, field: str, fields: list[str], keep: list[str] = (),
+                    integers: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of the array under ``field`` in each message's JSON.
 
-    Columns: ``keep`` columns of the message, ``position`` (0-based) and each
-    of ``fields`` as JSON text (null when missing or null). Messages that are
-    not UTF-8 JSON, lack the key or hold ``[]`` give no rows.
+    Columns: ``keep`` columns of the message, ``position`` (0-based) and each of
+    ``fields``: JSON text, or for ``integers`` also a 64-bit integer, else null. An element
+    that is not an object gives a row of nulls. Messages that are not one UTF-8 JSON value,
+    lack the key or hold ``[]`` give no rows.
     """
-    item = ", ".join(f"`{f}`: string" for f in fields)
-    schema = f"struct<`{field}`: array<struct<{item}>>>"
-    parsed = parse_once(messages.select(*keep, "data"), "_items", F.from_json(decode_text(F.col("data")), schema)[field])
+    text = decode_text(F.col("data"))
+    # A parser stops after the first value; in an array, text after it makes the whole invalid.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    items = F.try_variant_get(F.when(alone, F.try_parse_json(text)), f"$.{field}", "array<variant>")
+    parsed = parse_once(messages.select(*keep, "data"), "_items", items)
     exploded = parsed.select(*keep, F.posexplode("_items").alias("position", "_item"))
+
+    def value(name: str) -> Column:
+        found = F.try_variant_get("_item", f"$.{name}", "variant")
+        kinds = ("STRING", "BIGINT") if name in integers else ("STRING",)
+        return F.when(F.schema_of_variant(found).isin(*kinds), F.try_variant_get("_item", f"$.{name}", "string"))
+
     return exploded.select(*keep, F.col("position").cast("int").alias("position"),
-                           *[F.col("_item")[f].alias(f) for f in fields])
+                           *[value(f).alias(f) for f in fields])
 
 
 def integer_text(col: Column) -> Column:
@@ -50,7 +60,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def reading_records(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """Reading records typed: gender, data (BIGINT), Check, date_text, date (UTC instant)."""
     src = distinct_messages(messages) if distinct else messages
-    recs = explode_records(src, "records", READING_FIELDS, ["message_id", "publish_time"])
+    recs = explode_records(src, "records", READING_FIELDS, ["message_id", "publish_time"], ("data",))
     return recs.select(
         "message_id", "publish_time", "position", "gender",
         integer_text(F.col("data")).alias("data"), "Check",

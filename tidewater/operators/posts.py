@@ -14,7 +14,7 @@ record never depends on which columns a later query selects.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,12 +37,13 @@ POST_SCHEMA = T.StructType(
 )
 POST_COLUMNS = POST_SCHEMA.fieldNames()
 
-INT_TEXT = r"^-?[0-9]+$"
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+INT_TEXT = r"^-?[0-9]+\z"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 
-def _quotes(col: Column) -> Column:
-    return F.length(col) - F.length(F.replace(col, F.lit('"'), F.lit("")))
+# A field that starts with a quote runs to the quote that closes it; any other quote is text.
+FIELD = r'(?:"(?:[^"]++|"")*+"[^\t\n]*+|[^\t\n]*+)'
+RECORD = rf"(?!\z)({FIELD}(?:\t{FIELD})*+)(?:\n|\z)"
 
 
 def split_records(files: DataFrame, path: str = "file_path", content: str = "content",
@@ -53,43 +54,18 @@ def split_records(files: DataFrame, path: str = "file_path", content: str = "con
     line feeds inside quoted fields are. The empty piece after a final line
     feed is not a record.
     """
-    text = F.col(content)
-    body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
-    lines = parse_once(files.select(F.col(path).alias("file_path"), F.col(content)), "_lines",
-                       F.split(body, "\n", -1))
-    lines = lines.select("file_path", F.posexplode("_lines").alias("line_no", "line"))
-    lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
-    by_file = Window.partitionBy("file_path").orderBy("line_no")
-    before = F.sum(_quotes(F.col("line"))).over(by_file.rowsBetween(Window.unboundedPreceding, -1))
-    lines = lines.withColumn("_starts", (F.coalesce(before, F.lit(0)) % 2 == 0).cast("int"))
-    lines = lines.withColumn(
-        "record_no",
-        F.sum("_starts").over(by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1,
-    )
-    records = lines.groupBy("file_path", "record_no").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n"
-        ).alias("record")
-    )
+    records = parse_once(files.select(F.col(path).alias("file_path"), F.col(content)), "_records",
+                         F.regexp_extract_all(F.col(content), F.lit(RECORD), F.lit(1)))
+    records = records.select("file_path", F.posexplode("_records").alias("record_no", "record"))
+    records = records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
     if skip_header:
         records = records.filter(F.col("record_no") > 0)
     return records
 
 
 def split_fields(record: Column) -> Column:
-    """Fields of a record: tabs inside double quotes do not split (quotes kept)."""
-    pieces = F.split(record, "\t", -1)
-    init = F.struct(F.array().cast("array<string>").alias("f"), F.lit(False).alias("open"))
-
-    def step(acc: Column, piece: Column) -> Column:
-        joined = F.when(
-            acc["open"],
-            F.concat(F.slice(acc["f"], 1, F.size(acc["f"]) - 1),
-                     F.array(F.concat(F.element_at(acc["f"], -1), F.lit("\t"), piece))),
-        ).otherwise(F.concat(acc["f"], F.array(piece)))
-        return F.struct(joined.alias("f"), (acc["open"] != (_quotes(piece) % 2 == 1)).alias("open"))
-
-    return F.aggregate(pieces, init, step, lambda acc: acc["f"])
+    """Fields of a record: tabs inside a quoted field do not split (quotes kept)."""
+    return F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(rf"\t({FIELD})"), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

@@ -111,3 +111,16 @@ def test_json_infer_scan_from_text_column(spark):
     assert set(out.columns) == {"id", "amt", "tier"}
     assert str(rows[1]["amt"]) == "12345678901234567890.10" and rows[1]["tier"] is None
     assert rows[2]["tier"] == "gold"
+
+
+def test_fields_of_another_type_do_not_reject_a_change(spark):
+    # Made-up envelopes: drifted types, and one with text after the object.
+    def envelope(image, source=()):
+        return json.dumps({"payload": {"before": None, "after": image, "op": "u", "ts_ms": 1,
+                                       "source": {"table": "accounts", "lsn": 5, **dict(source)}}})
+
+    texts = [envelope({"id": "42", "name": "y"}), envelope({"id": 1, "updated_at": 1.5}),
+             envelope({"id": 1, "balance": "n/a"}), envelope({"id": 1}, {"txId": "abc"}), envelope({"id": 1}) + " tail"]
+    rows = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "message_id int, data binary")
+    found = {r.message_id: r.reason for r in ch.classify_messages(rows).collect()}
+    assert found == {0: None, 1: None, 2: None, 3: None, 4: "json"}

@@ -186,3 +186,14 @@ def test_log_keeps_smallest_carrier(spark, tmp_dir):
         sink(spark.createDataFrame(rows, MESSAGE_SCHEMA), n)
     got = sorted((r["lsn"], r["message_id"]) for r in CL.read_changelog(spark, f"{tmp_dir}/log").collect())
     assert got == [(50, "m1"), (51, "m8")]
+
+
+def test_a_change_from_the_future_makes_no_other_too_late(spark, tmp_dir):
+    sink = CL.ActivitySink(spark, f"{tmp_dir}/activity")
+    for batch, (lsn, ts) in enumerate([(1, 10**12), (2, 4 * 10**12), (3, 10**12), (1, 10**12)]):
+        # Made-up change messages; the last one is a late copy of the first.
+        text = json.dumps({"payload": {"op": "c", "ts_ms": ts, "source": {"table": "t", "lsn": lsn, "ts_ms": ts}}})
+        rows = spark.createDataFrame([(str(batch), None, bytearray(text.encode()))],
+                                     "message_id string, publish_time timestamp, data binary")
+        sink(CL.activity_stream(rows), batch)
+    assert sorted(r.n_changes for r in CL.read_activity(spark, f"{tmp_dir}/activity").collect()) == [1, 2]

@@ -131,7 +131,10 @@ def reject_reason(data: Column, text: Column, envelope: Column) -> Column:
     JSON object), 'envelope' (op not in c/u/d/r, or table or lsn missing).
     """
     payload = envelope["payload"]
-    parsed = envelope.isNotNull() & envelope[CORRUPT].isNull() & text.rlike(r"^\s*\{")
+    # A field of another type than declared is null and makes no reject; text after the object does.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    parsed = (envelope.isNotNull() & (envelope[CORRUPT].isNull() | payload.isNotNull())
+              & text.rlike(r"^\s*\{") & F.coalesce(alone, F.lit(False)))
     envelope_ok = (
         payload["op"].isin(*VALID_OPS)
         & payload["source"]["table"].isNotNull()

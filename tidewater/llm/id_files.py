@@ -25,18 +25,23 @@ from tidewater.session import run_folder
 
 SEQUENCE = 2048
 ROWS = 256
-FORMAT = pa.schema([
-    ("ids", pa.list_(pa.uint32(), SEQUENCE)),
-    ("mask", pa.list_(pa.bool_(), SEQUENCE)),
-    ("documents", pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32())]))),
-])
+
+
+def file_schema(largest: int) -> pa.Schema:
+    """Columns of a shard; ids take two bytes if the ``largest`` one allows it, else four."""
+    return pa.schema([
+        ("ids", pa.list_(pa.uint16() if largest < 1 << 16 else pa.uint32(), SEQUENCE)),
+        ("mask", pa.list_(pa.bool_(), SEQUENCE)),
+        ("documents", pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32())]))),
+    ])
 
 
 class ShardWriter:
     """Collects ids and writes a batch whenever ``ROWS`` sequences are full."""
 
-    def __init__(self, file) -> None:
-        self.writer = pa.ipc.new_file(file, FORMAT)
+    def __init__(self, file, largest: int) -> None:
+        self.schema = file_schema(largest)
+        self.writer = pa.ipc.new_file(file, self.schema)
         self.ids: list[np.ndarray] = []
         self.held = self.total = 0
         self.documents: list[tuple[int | None, int]] = []
@@ -62,10 +67,10 @@ class ShardWriter:
         borders = np.searchsorted(places[:n], np.arange(rows + 1) * SEQUENCE).astype(np.int32)
         self.documents = [(key, at - count) for key, at in self.documents[n:]]
         table = pa.Table.from_arrays([
-            pa.FixedSizeListArray.from_arrays(pa.array(ids), SEQUENCE),
+            pa.FixedSizeListArray.from_arrays(pa.array(ids, self.schema.field("ids").type.value_type), SEQUENCE),
             pa.FixedSizeListArray.from_arrays(pa.array(mask), SEQUENCE),
             pa.ListArray.from_arrays(pa.array(borders), entries),
-        ], schema=FORMAT)
+        ], schema=self.schema)
         self.writer.write_table(table, max_chunksize=ROWS)
 
     def close(self) -> None:
@@ -93,7 +98,7 @@ def write_id_files(documents: DataFrame, folder: str, vocabulary: str, end_id: i
         path, n_documents = f"shard-{shard:06d}-{uuid.uuid4().hex}.arrow", 0
         store.create_dir(root, recursive=True)
         with store.open_output_stream(f"{root}/{path}") as file:
-            writer = ShardWriter(file)
+            writer = ShardWriter(file, max(end_id, encoder.tokenizer.get_vocab_size()))
             while part is not None:
                 ids, starts = encoder.encode(part.column(text))
                 ids = np.insert(ids, starts[1:], end_id).astype("<u4")
@@ -136,7 +141,7 @@ def documents_of(file: pa.ipc.RecordBatchFileReader, start: int, key: str) -> It
     for i in range(file.num_record_batches + 1):
         if i < file.num_record_batches:
             batch = file.get_batch(i)
-            ids = batch.column("ids").flatten().to_numpy()
+            ids = batch.column("ids").flatten().to_numpy().astype("<u4")
             ids = ids[:np.count_nonzero(batch.column("mask").flatten().to_numpy(zero_copy_only=False))]
             entries = batch.column("documents")
             rows = np.repeat(np.arange(batch.num_rows), np.diff(entries.offsets.to_numpy()))

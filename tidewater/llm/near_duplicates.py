@@ -7,8 +7,9 @@ shingle stops as soon as it comes later than all registers of its text.
 
 Texts that agree in a whole band of registers share a bucket. A bucket never gives all
 its pairs: its members are compared with a few leaders of the bucket, on their exact
-shingles, and buckets whose members are still in different classes get new leaders as
-long as that finds links.
+shingles. Leaders are the members that share buckets with most other texts: in a group of
+edited copies that is the text the copies were made from, or one close to it. Buckets
+whose members are still in different classes get new leaders as long as that finds links.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
@@ -27,7 +28,7 @@ from tidewater.session import materialize, run_folder
 
 REGISTERS = 64
 BAND = 4
-LEADERS = 2
+LEADERS = 8
 RANK = "_rank"
 
 
@@ -117,8 +118,9 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, words:
     filled = rows.filter(F.size("buckets") > 0)
     copies = filled.groupBy("copy", "copy_too").agg(F.min("id").alias("first"), F.first("buckets").alias("buckets"))
     members = materialize(copies.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket")))
-    members = members.join(members.groupBy("bucket").count().filter("count > 1").drop("count"), "bucket")
-    members = materialize(members)
+    members = members.join(members.groupBy("bucket").count().filter("count > 1"), "bucket")
+    shared = F.sum("count").over(Window.partitionBy("id"))  # a text has at most one row per band
+    members = materialize(members.select("bucket", "id", shared.alias("shared")))
 
     # Shingles only of documents that share a bucket.
     keep = key_filter(members.select(F.xxhash64("id").alias("mixed")).distinct(), "mixed",
@@ -152,17 +154,19 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, words:
 def compare_with_leaders(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The class of every linked document: ``id`` and ``class_id``.
 
-    First all members of a bucket are compared with its smallest id. In later turns, buckets
-    with members of different classes compare them with members of a few classes drawn by
-    hash, until a turn finds no link. Each turn makes a few pairs for every member.
+    First all members of a bucket are compared with the one that shares buckets with most
+    texts (``shared``). In later turns, buckets with members of different classes are dealt
+    into ``LEADERS`` parts by hash, and the most sharing member of each part meets the whole
+    bucket, until a turn finds no link. Each turn makes a few pairs for every member.
     """
     classes, labelled, turn = None, members.withColumn("class_id", F.col("id")), 0
     while True:
-        drawn = [F.min_by(F.struct("id", "class_id"), F.struct(
-            F.xxhash64("class_id", "bucket", F.lit(turn * LEADERS + i)), F.xxhash64("id", F.lit(turn))))
-            for i in range(LEADERS)] if turn else [F.min(F.struct("id", "class_id"))]
+        parts = LEADERS if turn else 1
+        part = F.pmod(F.xxhash64("id", "bucket", F.lit(turn)), F.lit(parts))
+        leading = [F.max_by(F.struct("id", "class_id"), F.when(part == i, F.struct("shared", -F.col("id"))))
+                   for i in range(parts)]
         leaders = labelled.groupBy("bucket").agg(
-            F.array(*drawn).alias("leaders"), F.min("class_id").alias("low"),
+            F.array(*leading).alias("leaders"), F.min("class_id").alias("low"),
             F.max("class_id").alias("high")).filter("low != high")
         leaders = leaders.select("bucket", F.explode("leaders").alias("leader"))
         pairs = labelled.join(leaders, "bucket").filter("class_id != leader.class_id").select(
@@ -183,7 +187,7 @@ def compare_with_leaders(members: DataFrame, sets: DataFrame, threshold: float)
         else:
             classes = joined.toDF("id", "class_id")
         labelled = materialize(members.join(classes, "id", "left").select(
-            "bucket", "id", F.coalesce("class_id", "id").alias("class_id")))
+            "bucket", "id", "shared", F.coalesce("class_id", "id").alias("class_id")))
         turn += 1
 
 

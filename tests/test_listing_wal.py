@@ -1,8 +1,11 @@
 import json
 
+import pytest
+
 from tidewater.operators import wal as W
 from tidewater.operators.delimited import split_delimited_records
 from tidewater.plans.listings import LISTING_SCHEMA
+from tidewater.plans.wal import capture_slot
 
 
 def test_listing_lines(spark):
@@ -49,3 +52,17 @@ def test_apply_in_log_order(spark):
                                   ("10/0", "2", doc([upd(1, 7), dele(2)]))], "lsn string, xid string, data string")
     out = [tuple(r) for r in W.apply_changes(W.explode_changes(recs.distinct())).collect()]
     assert [(r[0], str(r[2]), r[4]) for r in out] == [(1, "7.00", False)]
+
+
+def test_slot_advances_after_a_failed_advance(spark, tmp_dir):
+    recs, moved = spark.createDataFrame(SLOT, "lsn string, xid string, data string"), []
+
+    def broken(lsn):
+        raise ConnectionError(lsn)
+
+    with pytest.raises(ConnectionError):
+        capture_slot(spark, recs, f"{tmp_dir}/landed", broken)
+    assert capture_slot(spark, recs, f"{tmp_dir}/landed", moved.append) == 0
+    assert moved == ["0/16B3800"] and spark.read.parquet(f"{tmp_dir}/landed").count() == 2
+    capture_slot(spark, recs.limit(0), f"{tmp_dir}/landed", moved.append)
+    assert len(moved) == 1

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import wal as W
-from tidewater.session import path_exists, run_folder
+from tidewater.session import materialize, path_exists, run_folder
 from tidewater.tables import read_table
 
 
@@ -24,19 +24,21 @@ def capture_slot(spark: SparkSession, peeked: DataFrame, landed_path: str,
                  advance: Callable[[str], None] | None = None) -> int:
     """Append peeked slot records whose lsn has not landed; then advance the slot.
 
-    Returns how many records were appended. Records read twice count once.
+    Returns how many records were appended. Records read twice count once. The
+    slot also advances when every record had landed before, so a run that died
+    between the two steps is made good by the next one. The peeked records are
+    stored first: a second read of the slot could return more than was landed.
     """
-    batch = W.landed_records(peeked.dropDuplicates(["lsn"]))
+    batch = materialize(W.landed_records(peeked.dropDuplicates(["lsn"])))
+    fresh = batch
     if path_exists(spark, landed_path):
-        batch = batch.join(spark.read.parquet(landed_path).select("lsn"), "lsn", "left_anti")
-    batch = batch.persist()
-    n = batch.count()
+        fresh = batch.join(spark.read.parquet(landed_path).select("lsn"), "lsn", "left_anti")
+    n = fresh.count()
     if n:
-        batch.write.mode("append").parquet(landed_path)
-        if advance is not None:
-            last = batch.orderBy(F.col("lsn_hi").desc(), F.col("lsn_lo").desc()).select("lsn").first()[0]
-            advance(last)
-    batch.unpersist()
+        fresh.write.mode("append").parquet(landed_path)
+    last = batch.orderBy(F.col("lsn_hi").desc(), F.col("lsn_lo").desc()).select("lsn").first()
+    if advance is not None and last is not None:
+        advance(last[0])
     return n
 
 

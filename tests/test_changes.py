@@ -82,8 +82,8 @@ def test_state_and_history_match_brute_force(spark):
     for key, l, op, _, _ in sorted(changes, key=lambda c: c[1]):
         last[key] = (l, op)
     assert state == {k: l for k, (l, op) in last.items() if op != "d"}
-    # A tiny bucket width splits every key over many buckets.
-    hist = ch.row_history(df, bucket_width=8).select("id", "lsn", F.unix_millis("valid_to").alias("to")).collect()
+    # Every key is split over many buckets.
+    hist = ch.row_history(df).select("id", "lsn", F.unix_millis("valid_to").alias("to")).collect()
     expect = {}
     by_key = {}
     for c in sorted(changes, key=lambda c: c[1]):

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -328,16 +329,20 @@ def apply_change_log(changes: DataFrame, key: str = "id", order: str = "lsn",
 
 
 def next_by_key(df: DataFrame, key: str, order: str, carry: str, out: str,
-                bucket_width: int = 1 << 32) -> DataFrame:
+                bucket_rows: int = 10_000_000) -> DataFrame:
     """Add ``out``: the ``carry`` value of the next row of the same key by ``order``.
 
     A plain ``lead`` over ``partitionBy(key)`` sends every row of a key to one
-    task. Here rows are split into ``(key, order // bucket_width)`` buckets,
-    so a hot key spreads over many tasks. Within a bucket ``lead`` does the
-    work; the last row of a bucket takes the first row of the key's next
-    non-empty bucket, found from one summary row per bucket.
+    task. Here quantiles of ``order`` split all rows into buckets of about
+    ``bucket_rows`` rows (32 buckets at least), so a hot key spreads over many
+    tasks. Within a bucket ``lead`` does the work; the last row of a bucket takes
+    the first row of the key's next non-empty bucket, found from one summary row
+    per bucket. ``df`` is read several times, so pass a stored result.
     """
-    b = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
+    buckets = max(32, df.count() // bucket_rows)
+    cuts = df.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.1 / buckets)
+    splits = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
+    b = Bucketizer(splits=splits, inputCol=order, outputCol="_bucket").transform(df)
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(order)
     b = b.withColumn("_next", F.lead(carry).over(in_bucket))
     firsts = b.groupBy(key, "_bucket").agg(F.min_by(F.col(carry), F.col(order)).alias("_first"))
@@ -347,7 +352,7 @@ def next_by_key(df: DataFrame, key: str, order: str, carry: str, out: str,
     return joined.withColumn(out, F.coalesce(F.col("_next"), F.col("_succ"))).drop("_bucket", "_next", "_succ")
 
 
-def row_history(changes: DataFrame, bucket_width: int = 1 << 32) -> DataFrame:
+def row_history(changes: DataFrame) -> DataFrame:
     """Validity intervals of row versions from distinct changes of one table.
 
     Input columns: ``id``, ``lsn``, ``op``, ``ts_ms`` and image fields. Every
@@ -355,8 +360,7 @@ def row_history(changes: DataFrame, bucket_width: int = 1 << 32) -> DataFrame:
     non-delete changes.
     """
     ts = epoch_ms_to_timestamp(F.col("ts_ms"))
-    with_next = next_by_key(changes.withColumn("valid_from", ts), "id", "lsn", "valid_from", "valid_to",
-                            bucket_width)
+    with_next = next_by_key(changes.withColumn("valid_from", ts), "id", "lsn", "valid_from", "valid_to")
     return with_next.filter(F.col("op") != "d").withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -135,10 +135,10 @@ def _table_changes(spark: SparkSession, root: str, table: str, fields: list[str]
                           *[F.col("image")[f].alias(f) for f in fields])
 
 
-def cdc_row_history(spark: SparkSession, root: str, bucket_width: int = 1 << 32) -> DataFrame:
+def cdc_row_history(spark: SparkSession, root: str) -> DataFrame:
     """Validity interval of every account version: when it began, when the next change ended it."""
     changes = materialize(_table_changes(spark, root, "accounts", ["name", "balance", "status"]))
-    hist = ch.row_history(changes, bucket_width)
+    hist = ch.row_history(changes)
     return hist.select("id", "lsn", "op", "name", "balance", "status", "valid_from", "valid_to", "is_current")
 
 

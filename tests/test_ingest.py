@@ -25,4 +25,4 @@ def test_ingest_expires_and_never_doubles(spark, tmp_dir):
     parts = os.listdir(os.path.join(tmp_dir, f"{db}.db", "events"))
     assert "day=2025-01-20" not in parts and "day=2025-01-21" in parts
     assert read_hourly_csv(spark, first.files, READING_SCHEMA).count() == 2
-    assert spark.read.parquet(first.rejects).count() >= 1
+    assert spark.read.parquet(first.rejects).count() == 1

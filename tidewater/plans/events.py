@@ -110,6 +110,9 @@ def ingest_events(spark: SparkSession, messages: DataFrame, feed: Feed, out: str
     """
     good, rejects = feed.records(messages)
     rejects_path = f"{out}/rejects"
+    if path_exists(spark, rejects_path):
+        kept_aside = spark.read.schema(rejects.schema).parquet(rejects_path).select("message_id", "position")
+        rejects = _null_safe_anti(rejects, kept_aside, ["message_id", "position"])
     rejects.write.mode("append").parquet(rejects_path)
     target = f"`{database}`.events"
     cols = feed.schema.fieldNames()

@@ -108,7 +108,7 @@ def hourly_csv_append_new(spark: SparkSession, df: DataFrame, root: str, ts: str
                           wall_clock: bool = False) -> None:
     """Append only rows not already in the hourly CSV tree (null-safe, all columns).
 
-    Only the hour folders the new rows fall in are read, so reruns and
+    Only the days the new rows fall in are read, so reruns and
     redeliveries add no row twice while the check stays proportional to the
     batch.
     """

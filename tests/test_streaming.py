@@ -172,6 +172,12 @@ def test_sinks_absorb_a_replayed_batch(spark, tmp_dir):
         archive(batch, 7)
     state = sorted((r["id"], r["last_lsn"]) for r in CL.read_state(spark, f"{tmp_dir}/state", ACCOUNT_FIELDS).collect())
     assert state == [(7, 9)]
+    # A new checkpoint counts batches from 0 again; another number of buckets must not double a key.
+    again = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/new/stage", fields=ACCOUNT_FIELDS, buckets=7)
+    newer = [("m50", None, None, json.dumps(change(0, 7, 60, "u", 9000, "8.00")).encode())]
+    again(spark.createDataFrame(newer, MESSAGE_SCHEMA), 7)
+    state = [(r["id"], r["last_lsn"]) for r in CL.read_state(spark, f"{tmp_dir}/state", ACCOUNT_FIELDS).collect()]
+    assert state == [(7, 60)]
     arch = CL.read_archive(spark, f"{tmp_dir}/archive")
     assert arch.count() == arch.select("message_id").distinct().count() == 5
 

@@ -206,23 +206,21 @@ def test_reject_quarantine_and_topic_decode(spark, root):
 
 
 def test_daily_keys_estimate_within_five_percent(spark, root):
-    exact = {(str(r[0]), r[1]): r[4] for r in cdc_reports.cdc_daily_op_summary(spark, root)
-             .groupBy("change_day", "table").agg(F.sum("n_changes"), F.sum("n_changes"), F.sum("n_changes"),
-                                                 F.sum("n_keys")).collect()}
     from tidewater.operators import changes as ch
 
-    changes = ch.with_change_time(cdc_reports.distinct_valid_changes(spark, root))
-    exact = {(str(r[0]), r[1]): r[2] for r in changes.groupBy("change_day", "table")
-             .agg(F.count_distinct("image.id")).collect()}
+    changes = ch.with_change_time(cdc_reports.distinct_valid_changes(spark, root, F.col("image.id").alias("id")))
+    exact = {(str(r[0]), r[1]): (r[2], r[3]) for r in changes.groupBy("change_day", "table")
+             .agg(F.count_distinct("id"), F.count(F.lit(1))).collect()}
     for r in cdc_reports.cdc_daily_keys_approx(spark, root).collect():
-        e = exact[(str(r["change_day"]), r["table"])]
+        e, n_changes = exact[(str(r["change_day"]), r["table"])]
+        assert r["n_changes"] == n_changes
         assert abs(r["n_keys_estimate"] - e) <= 0.05 * e
 
 
 def test_records_to_json_law(spark, root):
     recs = cdc_reports.change_records_to_json(spark, root).collect()
     log = {(r["table"], r["lsn"]): r for r in cdc_reports.changelog_rows(spark, root).collect()}
-    for r in recs[:500]:
+    for r in recs:
         obj = json.loads(r["record"], parse_float=Decimal)
         row = log[(r["table"], r["lsn"])].asDict()
         assert list(obj) == list(row)

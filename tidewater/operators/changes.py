@@ -364,19 +364,21 @@ def row_history(changes: DataFrame) -> DataFrame:
     return with_next.filter(F.col("op") != "d").withColumn("is_current", F.col("valid_to").isNull())
 
 
-def field_inventory(changes_text: DataFrame) -> DataFrame:
+def field_inventory(changes: DataFrame) -> DataFrame:
     """Per table and row-image field: changes that sent the key, first and last ts_ms.
 
-    ``changes_text`` holds distinct valid changes with their ``text``. Keys are
-    read from the JSON text of the image, so fields the declared schema does
-    not know are found too, including keys whose value is null.
+    ``changes`` holds valid changes with ``message_id`` and ``text``; copies count
+    once. Keys are read from the JSON text of the image, so fields the declared
+    schema does not know are found too, including keys whose value is null. Only
+    the keys are shuffled, not the texts.
     """
     sides = F.from_json(
         F.col("text"), "payload struct<after map<string,string>, before map<string,string>>", JSON_OPTIONS
     )["payload"]
-    keyed = parse_once(changes_text.select("table", "ts_ms", "text"), "_sides", sides)
+    keyed = parse_once(changes.select("table", "lsn", "message_id", "ts_ms", "text"), "_sides", sides)
     image_keys = F.map_keys(F.coalesce(F.col("_sides.after"), F.col("_sides.before")))
-    fields = keyed.select("table", "ts_ms", F.explode(image_keys).alias("field"))
+    sent = distinct_changes(keyed.select("table", "lsn", "message_id", "ts_ms", image_keys.alias("_keys")))
+    fields = sent.select("table", "ts_ms", F.explode("_keys").alias("field"))
     return fields.groupBy("table", "field").agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.min("ts_ms").alias("first_ts_ms"),

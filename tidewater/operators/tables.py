@@ -45,9 +45,9 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def sort_by_time(df: DataFrame, ts: str, within_partitions: bool = False) -> DataFrame:
-    """Sort ascending on ``ts``; ``within_partitions`` avoids a global sort before file writes."""
-    return df.sortWithinPartitions(ts) if within_partitions else df.orderBy(ts)
+def sort_by_time(df: DataFrame, ts: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Sort ascending on ``ts``; before a write to ``folders`` only within each of them, without a shuffle."""
+    return df.sortWithinPartitions(*folders, ts) if folders else df.orderBy(ts)
 
 
 def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column | str] | None = None) -> DataFrame:

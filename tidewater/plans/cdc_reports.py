@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import archive_key, epoch_ms_to_timestamp
@@ -30,10 +30,13 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     return read_messages(spark, root, MESSAGES)
 
 
-def distinct_valid_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct valid changes with ``table, lsn, message_id, publish_time, op, ts_ms, image``."""
+def distinct_valid_changes(spark: SparkSession, root: str, *columns: str | Column) -> DataFrame:
+    """Distinct valid changes with ``table, lsn, message_id, publish_time, op, ts_ms`` and ``columns``.
+
+    Copies are told apart after a shuffle, so ask only for what the report needs.
+    """
     valid = ch.valid_changes(_messages(spark, root)).select(
-        "table", "lsn", "message_id", "publish_time", "op", "ts_ms", "image"
+        "table", "lsn", "message_id", "publish_time", "op", "ts_ms", *columns
     )
     return ch.distinct_changes(valid)
 
@@ -45,14 +48,18 @@ def change_message_decode(spark: SparkSession, root: str) -> DataFrame:
                        ch.decode_text(F.col("data")).alias("text"))
 
 
-def change_reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that are not valid changes, with the first failing reason.
+def change_reject_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Set aside messages that are not valid changes, with the first failing reason.
 
-    Messages are classified where they are read and only rejects (a small
-    share) are shuffled to collapse redelivered copies.
+    They are written to ``out`` with their bytes as received, so that they can be
+    repaired and sent again. Messages are classified where they are read and only
+    rejects (a small share) are shuffled to collapse redelivered copies.
     """
-    rejects = ch.reject_messages(_messages(spark, root))
-    return rejects.select("message_id", "publish_time", "ordering_key", "reason").distinct()
+    out = out or run_folder(spark, "change-rejects")
+    columns = ["message_id", "publish_time", "ordering_key", "reason"]
+    rejects = ch.reject_messages(_messages(spark, root)).select(*columns, "data")
+    rejects.dropDuplicates(columns).write.parquet(out)
+    return spark.read.parquet(out).select(*columns)
 
 
 def changelog_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -62,10 +69,10 @@ def changelog_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def cdc_daily_op_summary(spark: SparkSession, root: str) -> DataFrame:
     """Changes per UTC day, table and op, with distinct row keys and the largest lsn."""
-    changes = ch.with_change_time(distinct_valid_changes(spark, root))
+    changes = ch.with_change_time(distinct_valid_changes(spark, root, F.col("image.id").alias("id")))
     return changes.groupBy("change_day", "table", "op").agg(
         F.count(F.lit(1)).alias("n_changes"),
-        F.count_distinct(F.col("image.id")).alias("n_keys"),
+        F.count_distinct("id").alias("n_keys"),
         F.max("lsn").alias("max_lsn"),
     )
 
@@ -90,10 +97,10 @@ def change_archive_key(spark: SparkSession, root: str) -> DataFrame:
 
 def cdc_daily_keys_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Changes per UTC day and table with a HyperLogLog estimate of distinct row keys."""
-    changes = ch.with_change_time(distinct_valid_changes(spark, root))
+    changes = ch.with_change_time(distinct_valid_changes(spark, root, F.col("image.id").alias("id")))
     return changes.groupBy("change_day", "table").agg(
         F.count(F.lit(1)).alias("n_changes"),
-        F.approx_count_distinct(F.col("image.id"), rsd).cast("double").alias("n_keys_estimate"),
+        F.approx_count_distinct("id", rsd).cast("double").alias("n_keys_estimate"),
     )
 
 
@@ -130,14 +137,15 @@ def cdc_redelivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _table_changes(spark: SparkSession, root: str, table: str, fields: list[str]) -> DataFrame:
-    changes = distinct_valid_changes(spark, root).filter(F.col("table") == table)
-    return changes.select("lsn", "op", "ts_ms", F.col("image.id").alias("id"),
+    """Valid changes of one table, copies included: a copy never alters which change is the latest."""
+    changes = ch.valid_changes(_messages(spark, root)).filter(F.col("table") == table)
+    return changes.select("table", "lsn", "message_id", "op", "ts_ms", F.col("image.id").alias("id"),
                           *[F.col("image")[f].alias(f) for f in fields])
 
 
 def cdc_row_history(spark: SparkSession, root: str) -> DataFrame:
     """Validity interval of every account version: when it began, when the next change ended it."""
-    changes = materialize(_table_changes(spark, root, "accounts", ["name", "balance", "status"]))
+    changes = materialize(ch.distinct_changes(_table_changes(spark, root, "accounts", ["name", "balance", "status"])))
     hist = ch.row_history(changes)
     return hist.select("id", "lsn", "op", "name", "balance", "status", "valid_from", "valid_to", "is_current")
 
@@ -184,8 +192,7 @@ def cdc_transaction_spread(spark: SparkSession, root: str) -> DataFrame:
 
 def change_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per table and row-image field: how many changes sent it, first and last commit time."""
-    valid = ch.valid_changes(_messages(spark, root)).select("table", "lsn", "message_id", "ts_ms", "text")
-    return ch.field_inventory(ch.distinct_changes(valid))
+    return ch.field_inventory(ch.valid_changes(_messages(spark, root)))
 
 
 def accounts_current_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

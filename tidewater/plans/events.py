@@ -22,7 +22,7 @@ from tidewater.operators import events as E
 from tidewater.operators.tables import conform_schema
 from tidewater.session import path_exists, run_database, run_folder
 from tidewater.sinks.files import hourly_csv_append_new, read_hourly_csv
-from tidewater.sinks.tables import load_report, partition_retention
+from tidewater.sinks.tables import day_partitioned_table, load_report, partition_retention
 from tidewater.tables import read_messages, read_table
 
 AS_OF_DEFAULT = _dt.date(2025, 4, 20)
@@ -123,7 +123,7 @@ def ingest_events(spark: SparkSession, messages: DataFrame, feed: Feed, out: str
     fresh = new_rows_only(spark, kept, target, cols)
 
     def append(df: DataFrame) -> None:
-        df.hint("rebalance", "day").write.partitionBy("day").mode("append").saveAsTable(target)
+        day_partitioned_table(df, target, feed.ts, wall_clock=feed.wall_clock)
 
     written = load_report(fresh, append, "ingest")
     rows.unpersist()

@@ -9,12 +9,15 @@ execution splits a hot folder over several tasks instead of one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.times import time_parts
+from tidewater.operators.tables import sort_by_time
+from tidewater.session import path_exists
 
 HOUR_KEYS = ["year", "month", "day", "hour"]
 
@@ -34,18 +37,22 @@ CSV_ROUND_TRIP = {
 }
 
 
-def touched_filter(keys: Sequence[str], values: Sequence[tuple]):
-    """A partition filter keeping exactly the listed key combinations (pruned at planning)."""
-    by_first: dict = {}
-    for v in values:
-        by_first.setdefault(v[:-1], []).append(v[-1])
-    cond = F.lit(False)
-    for prefix, lasts in by_first.items():
-        term = F.col(keys[-1]).isin(lasts)
-        for k, v in zip(keys[:-1], prefix):
-            term = term & (F.col(k) == F.lit(v))
-        cond = cond | term
-    return cond
+def touched_folders(spark: SparkSession, root: str, parts: Sequence[dict]) -> list[str]:
+    """The folders of the given partitions that exist under ``root``.
+
+    Only these are looked up, so the cost follows the batch and not all that was ever written.
+    """
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    folders = ["/".join([root.rstrip("/"), *(names.getPartitionPathString(k, None if v is None else str(v))
+                                             for k, v in part.items())]) for part in parts]
+    return [folder for folder in folders if path_exists(spark, folder)]
+
+
+def read_touched(spark: SparkSession, root: str, parts: Sequence[dict], schema: T.StructType,
+                 source: str = "parquet") -> DataFrame | None:
+    """What a partitioned dataset holds in the given partitions; None if it has none of them."""
+    folders = touched_folders(spark, root, parts)
+    return spark.read.schema(schema).format(source).option("basePath", root).load(folders) if folders else None
 
 
 def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,9 +82,9 @@ def hourly_csv_sink(df: DataFrame, root: str, ts: str, wall_clock: bool = False)
     """Append CSV part files with a header under ``year=/month=/day=/hour=`` of ``ts``.
 
     Appending adds new part files, so a rerun never replaces earlier files; no
-    index column is written.
+    index column is written. The rows of a file are in the order of ``ts``.
     """
-    out = rebalanced(with_hour_keys(df, ts, wall_clock), HOUR_KEYS)
+    out = sort_by_time(rebalanced(with_hour_keys(df, ts, wall_clock), HOUR_KEYS), ts, HOUR_KEYS)
     out.write.mode("append").options(**CSV_ROUND_TRIP).partitionBy(*HOUR_KEYS).csv(root)
 
 
@@ -85,12 +92,15 @@ def hourly_csv_sink(df: DataFrame, root: str, ts: str, wall_clock: bool = False)
 QUOTED_EMPTY = "\u0000"
 
 
-def read_csv_exact(spark: SparkSession, root: str, schema: T.StructType, folders: Sequence[str] = ()) -> DataFrame:
+def read_csv_exact(spark: SparkSession, root: str, schema: T.StructType, folders: Sequence[str] = (),
+                   paths: Sequence[str] = ()) -> DataFrame:
     """Read CSV written with :data:`CSV_ROUND_TRIP`: '' comes back as '', an empty field as null.
 
-    ``folders`` are partition columns of the schema; they are taken as they are.
+    ``folders`` are partition columns of the schema; they are taken as they are. With
+    ``paths`` only these folders under ``root`` are read.
     """
-    df = spark.read.schema(schema).options(**CSV_ROUND_TRIP).option("emptyValue", QUOTED_EMPTY).csv(root)
+    reader = spark.read.schema(schema).options(**CSV_ROUND_TRIP).option("emptyValue", QUOTED_EMPTY)
+    df = reader.option("basePath", root).csv(list(paths) or root)
     return df.select(*[
         F.when(F.col(f.name) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) and f.name not in folders else F.col(f.name)
@@ -98,10 +108,10 @@ def read_csv_exact(spark: SparkSession, root: str, schema: T.StructType, folders
     ])
 
 
-def read_hourly_csv(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def read_hourly_csv(spark: SparkSession, root: str, schema: T.StructType, paths: Sequence[str] = ()) -> DataFrame:
     """Read an hourly CSV tree back, with partition folders as zero-padded text."""
     full = T.StructType(list(schema.fields) + [T.StructField(k, T.StringType()) for k in HOUR_KEYS])
-    return read_csv_exact(spark, root, full, HOUR_KEYS)
+    return read_csv_exact(spark, root, full, HOUR_KEYS, paths)
 
 
 def hourly_csv_append_new(spark: SparkSession, df: DataFrame, root: str, ts: str, schema: T.StructType,
@@ -112,25 +122,13 @@ def hourly_csv_append_new(spark: SparkSession, df: DataFrame, root: str, ts: str
     redeliveries add no row twice while the check stays proportional to the
     batch.
     """
-    from functools import reduce
-
-    from tidewater.session import path_exists
-
     rows = with_hour_keys(df.select(*schema.fieldNames()), ts, wall_clock)
-    if path_exists(spark, root):
-        days = [tuple(r) for r in rows.select("year", "month", "day").distinct().collect()]
-        if not days:
-            return
-        old = read_hourly_csv(spark, root, schema).filter(touched_filter(["year", "month", "day"], days))
+    days = [r.asDict() for r in rows.select("year", "month", "day").distinct().collect()] if path_exists(spark, root) else []
+    if folders := touched_folders(spark, root, days):
+        old = read_hourly_csv(spark, root, schema, folders)
         cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(old[c]) for c in schema.fieldNames()])
         rows = rows.join(old, cond, "left_anti")
-    rebalanced(rows, HOUR_KEYS).write.mode("append").options(**CSV_ROUND_TRIP).partitionBy(*HOUR_KEYS).csv(root)
-
-
-def hourly_parquet_sink(df: DataFrame, root: str, ts: str) -> None:
-    """Append Parquet under ``year=/month=/day=/hour=`` of the UTC time ``ts``."""
-    out = rebalanced(with_hour_keys(df, ts), HOUR_KEYS)
-    out.write.mode("append").partitionBy(*HOUR_KEYS).parquet(root)
+    hourly_csv_sink(rows.drop(*HOUR_KEYS), root, ts, wall_clock)
 
 
 def read_partitioned_parquet(spark: SparkSession, root: str, schema: T.StructType,

@@ -5,11 +5,11 @@ to random registers; a register keeps the shingle that arrived first. Two texts
 in a register with the probability Jaccard similarity of their weighted shingles. A
 shingle stops as soon as it comes later than all registers of its text.
 
-Texts that agree in a whole band of registers share a bucket. A bucket never gives all
-its pairs: its members are compared with a few leaders of the bucket, on their exact
-shingles. Leaders are the members that share buckets with most other texts: in a group of
-edited copies that is the text the copies were made from, or one close to it. Buckets
-whose members are still in different classes get new leaders as long as that finds links.
+Texts that agree in a whole band of registers share a bucket. Its members are first
+compared with one leader, on their exact shingles: the member that shares buckets with
+most other texts. In a group of edited copies that is the text the copies were made from,
+or one close to it. In buckets whose members are then still in different classes, all are
+compared with all. That is a matrix product over blocks of members, so no pair is a row.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from tidewater.session import materialize, run_folder
 
 REGISTERS = 64
 BAND = 4
-LEADERS = 8
+BLOCK = 512
+COLUMNS = 4096
 RANK = "_rank"
 
 
@@ -142,7 +143,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, words:
      .mapInArrow(compared, "id long, shingles array<int>").write.parquet(sets_folder))
     sets = spark.read.parquet(sets_folder)
 
-    classes = compare_with_leaders(members, sets, threshold)
+    classes = compare_in_buckets(members, sets, threshold)
     shared = rows.join(copies.select("copy", "copy_too", "first"), ["copy", "copy_too"], "left").select(
         "id", F.when(F.size("buckets") > 0, F.col("first")).otherwise(F.col("id")).alias("first"))
     found = shared.join(classes.withColumnRenamed("id", "first"), "first", "left").select(
@@ -151,44 +152,72 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, words:
     return found.select(F.nullif("id", none).alias(key), F.nullif("class_id", none).alias("class_id"))
 
 
-def compare_with_leaders(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def compare_in_buckets(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The class of every linked document: ``id`` and ``class_id``.
 
-    First all members of a bucket are compared with the one that shares buckets with most
-    texts (``shared``). In later turns, buckets with members of different classes are dealt
-    into ``LEADERS`` parts by hash, and the most sharing member of each part meets the whole
-    bucket, until a turn finds no link. Each turn makes a few pairs for every member.
+    All members of a bucket meet the one that shares buckets with most texts (``shared``),
+    which joins most of a group of copies. What is left in different classes is compared in full.
     """
-    classes, labelled, turn = None, members.withColumn("class_id", F.col("id")), 0
+    leaders = members.groupBy("bucket").agg(F.max_by("id", F.struct("shared", -F.col("id"))).alias("leader"))
+    pairs = members.join(leaders, "bucket").filter("id != leader").select(
+        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    classes = components(verified(pairs, sets, threshold))
+    labelled = materialize(members.join(classes, "id", "left").select(
+        "bucket", "id", F.coalesce("class_id", "id").alias("class_id")))
+    # Classes are joined, not documents: one link between two classes is enough.
+    joined = components(links_between_classes(labelled, sets, threshold)).toDF("class_id", "next")
+    return classes.join(joined, "class_id", "full").select(
+        F.coalesce("id", "class_id").alias("id"), F.coalesce("next", "class_id").alias("class_id"))
+
+
+def links_between_classes(labelled: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Classes ``a`` and ``b`` that linked members of one bucket connect.
+
+    A bucket of more than ``BLOCK`` members is dealt into blocks by hash, and every two blocks meet.
+    """
+    # Two members have met already: one of them was the leader.
+    open_buckets = labelled.groupBy("bucket").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members"),
+        F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("members > 2 and low != high")
+    own = labelled.join(open_buckets.select("bucket", "blocks"), "bucket").withColumn(
+        "own", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+    met = own.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).filter("own != other or blocks = 1")
+    met = met.select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "class_id")
+
+    def linked(table: pa.Table) -> pa.Table:
+        shingle = table.column("shingles").combine_chunks()
+        size = shingle.value_lengths().to_numpy(zero_copy_only=False)
+        found = linked_classes(table.column("class_id").to_numpy(), size, shingle.flatten().to_numpy(), threshold)
+        return pa.table(found, names=["a", "b"])
+
+    return met.join(sets, "id").groupBy("bucket", "x", "y").applyInArrow(linked, "a long, b long")
+
+
+def linked_classes(label: np.ndarray, size: np.ndarray, shingle: np.ndarray,
+                   threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Compare all texts with each other; each class and the smallest one it is connected with, if another."""
+    _, column, times = np.unique(shingle, return_inverse=True, return_counts=True)
+    several = times[column] > 1
+    row, column = np.repeat(np.arange(len(size)), size)[several], (np.cumsum(times > 1) - 1)[column[several]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    both = np.zeros((len(size), len(size)), np.float32)
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [begin, begin + COLUMNS]))
+        holds = np.zeros((len(size), int(column[part][-1]) + 1 - begin), np.float32)
+        holds[row[part], column[part] - begin] = 1
+        both += holds @ holds.T
+    link = both >= threshold * (size[:, None] + size[None, :] - both.astype(np.float64))
+    link |= label[:, None] == label[None, :]
+    low = label
     while True:
-        parts = LEADERS if turn else 1
-        part = F.pmod(F.xxhash64("id", "bucket", F.lit(turn)), F.lit(parts))
-        leading = [F.max_by(F.struct("id", "class_id"), F.when(part == i, F.struct("shared", -F.col("id"))))
-                   for i in range(parts)]
-        leaders = labelled.groupBy("bucket").agg(
-            F.array(*leading).alias("leaders"), F.min("class_id").alias("low"),
-            F.max("class_id").alias("high")).filter("low != high")
-        leaders = leaders.select("bucket", F.explode("leaders").alias("leader"))
-        pairs = labelled.join(leaders, "bucket").filter("class_id != leader.class_id").select(
-            F.struct("id", "class_id").alias("member"), "leader")
-        pairs = pairs.select(F.least("member", "leader").alias("x"), F.greatest("member", "leader").alias("y")).distinct()
-        new = materialize(verified(pairs.select(
-            F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.class_id").alias("class_a"),
-            F.col("y.class_id").alias("class_b")), sets, threshold))
-        if turn and new.isEmpty():
-            return classes
-        # Classes are joined, not documents: one link between two classes is enough.
-        joined = components(new.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
-        joined = joined.toDF("class_id", "next")
-        if turn:
-            classes = classes.join(joined, "class_id", "full").select(
-                F.coalesce("id", "class_id").alias("id"), F.coalesce("next", "class_id").alias("class_id"))
-            classes = materialize(classes.distinct())
-        else:
-            classes = joined.toDF("id", "class_id")
-        labelled = materialize(members.join(classes, "id", "left").select(
-            "bucket", "id", "shared", F.coalesce("class_id", "id").alias("class_id")))
-        turn += 1
+        lower = np.where(link, low[None, :], np.iinfo(np.int64).max).min(axis=1)
+        if (lower == low).all():
+            break
+        low = lower
+    other = low != label
+    found = np.unique(np.stack([label[other], low[other]]), axis=1)
+    return found[0], found[1]
 
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

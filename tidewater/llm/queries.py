@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.llm import id_files, languages, packing, substring_dedup, token_counts
 from tidewater.llm.decontamination import find_leaks
 from tidewater.llm.encoders import tokenizer_file
+from tidewater.llm.jaccard_join import jaccard_components
 from tidewater.llm.near_duplicates import near_duplicate_classes
 from tidewater.llm.personal_data import personal_data_report
 from tidewater.llm.quality_rules import judge_quality
@@ -56,3 +57,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data and secrets in every document."""
     return personal_data_report(read_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of documents that share four fifths of their shingles of five words."""
+    return jaccard_components(read_table(spark, folder, "documents"))

@@ -14,15 +14,17 @@ left to shingles whose documents are then not yet connected.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.key_filter import filter_words, key_filter, passes
+from tidewater.llm.key_filter import filter_words, key_filter, marks, passes
 from tidewater.llm.near_duplicates import links_between_classes, shingles, verified
 from tidewater.llm.words import BASE, byte_slices, mix
 from tidewater.session import materialize, run_folder
@@ -32,7 +34,7 @@ COUNTS = (1, 16, 256, 4096, 65536)
 NO_KEY = (1 << 63) - 1
 
 
-def lower_sets(batch: pa.RecordBatch, words: int, size: int = 8 << 20) -> Iterator[tuple]:
+def lower_sets(batch: pa.RecordBatch, words: int, size: int = 2 << 20) -> Iterator[tuple]:
     """Parts of a batch of ids and texts, with the text number and hash of every different shingle."""
     for part in byte_slices(batch, "text", size):
         of, value, _ = shingles(pc.ascii_lower(part.column("text")), words)
@@ -46,17 +48,52 @@ def summed(of: np.ndarray, value: np.ndarray, texts: int) -> pa.Array:
     return pa.array(total.view(np.int64))
 
 
-def count_shingles(documents: DataFrame, words: int) -> DataFrame:
-    """How many documents hold each shingle, for those that several documents hold."""
+def turned(value: np.ndarray, bits: int) -> np.ndarray:
+    """64-bit numbers with their lowest ``bits`` bits moved to the top."""
+    return (value >> np.uint64(bits)) | (value << np.uint64(64 - bits))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def rank_filters(documents: DataFrame, words: int) -> list[Broadcast]:
+    """One filter for each of ``COUNTS``, of the shingles that more documents hold.
+
+    Counting takes one shuffle of 8 bytes a shingle, packed into arrays by the lowest bits.
+    These also choose the words of the filters, so every part of the shuffle makes its own share of them.
+    """
+    spark = documents.sparkSession
+    size = filter_words(documents.count()).bit_length() - 1
+    bits = min(10, (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+    sizes = [max(bits, size - 2 * rank) for rank in range(len(COUNTS))]
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, value in lower_sets(batch, words):
-                shingle, count = np.unique(value.view(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(shingle), pa.array(count)], ["shingle", "count"])
+                shingle, count = np.unique(turned(value, bits), return_counts=True)
+                ends = np.searchsorted(shingle >> np.uint64(64 - bits), np.arange((1 << bits) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(1 << bits)), pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle.view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(count.astype(np.int32)))], ["part", "shingle", "count"])
 
-    found = documents.select("text").mapInArrow(counted, "shingle long, count long")
-    return found.groupBy("shingle").agg(F.sum("count").alias("count")).filter(F.col("count") > COUNTS[0])
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((part, batch.slice(at, 1)) for batch in batches for at, part in enumerate(batch.column("part").to_pylist()))
+        for part, group in groupby(rows, key=lambda row: row[0]):
+            held = pa.Table.from_batches([row for _, row in group])
+            shingle, count = (pc.list_flatten(held.column(c)).to_numpy() for c in ("shingle", "count"))
+            order = np.argsort(shingle)
+            shingle, count = shingle[order].view(np.uint64), count[order]
+            first = np.flatnonzero(np.diff(shingle, prepend=~shingle[:1]))
+            shingle, count = turned(shingle[first], 64 - bits), np.add.reduceat(count, first) if len(first) else count
+            for rank, least in enumerate(COUNTS):
+                table, more = np.zeros(1 << (sizes[rank] - bits), np.uint64), shingle[count > least]
+                np.bitwise_or.at(table, ((more & np.uint64((1 << sizes[rank]) - 1)) >> np.uint64(bits)).astype(np.int64), marks(more))
+                if len(more):
+                    yield pa.RecordBatch.from_pylist([{"rank": rank, "part": part, "bits": table.tobytes()}])
+
+    parts = documents.select("text").mapInArrow(packed, "part long, shingle array<long>, count array<int>")
+    found = parts.repartition("part").sortWithinPartitions("part").mapInArrow(counted, "rank long, part long, bits binary")
+    tables = [np.zeros((1 << (n - bits), 1 << bits), np.uint64) for n in sizes]
+    for row in found.toArrow().to_pylist():
+        tables[row["rank"]][:, row["part"]] = np.frombuffer(row["bits"], np.uint64)
+    return [spark.sparkContext.broadcast(table.reshape(-1)) for table in tables if table.any()]
 
 
 def prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -65,10 +102,7 @@ def prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
     ``set`` and ``set_too`` are equal for equal sets, ``group`` for equal sizes and prefixes.
     ``prefix`` has the shingles that several documents hold, with their places in the order.
     """
-    repeated = materialize(count_shingles(documents, words))
-    sizes = repeated.agg(*[F.count_if(F.col("count") > n) for n in COUNTS]).first()
-    ranks = [key_filter(repeated.filter(F.col("count") > n), "shingle", filter_words(size // 4, 1))
-             for n, size in zip(COUNTS, sizes) if size]
+    ranks = rank_filters(documents, words)
 
     def prefixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

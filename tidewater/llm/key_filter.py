@@ -30,8 +30,13 @@ def key_filter(keys: DataFrame, column: str, words: int) -> Broadcast:
     return keys.sparkSession.sparkContext.broadcast(table)
 
 
+def marks(keys: np.ndarray) -> np.ndarray:
+    """The two bits that each unsigned 64-bit key sets in its word."""
+    one, low = np.uint64(1), np.uint64(63)
+    return (one << (keys >> np.uint64(58))) | (one << ((keys >> np.uint64(52)) & low))
+
+
 def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit key may be in the filter."""
-    one, low = np.uint64(1), np.uint64(63)
-    bits = (one << (keys >> np.uint64(58))) | (one << ((keys >> np.uint64(52)) & low))
+    bits = marks(keys)
     return (table[(keys & np.uint64(len(table) - 1)).astype(np.int64)] & bits) == bits

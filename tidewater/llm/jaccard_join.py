@@ -32,6 +32,7 @@ from tidewater.session import materialize, run_folder
 # A shingle's rank in the order grows with the number of these counts that it exceeds.
 COUNTS = (1, 16, 256, 4096, 65536)
 NO_KEY = (1 << 63) - 1
+MIDDLE = 1 << 20
 
 
 def lower_sets(batch: pa.RecordBatch, words: int, size: int = 2 << 20) -> Iterator[tuple]:
@@ -48,16 +49,12 @@ def summed(of: np.ndarray, value: np.ndarray, texts: int) -> pa.Array:
     return pa.array(total.view(np.int64))
 
 
-def turned(value: np.ndarray, bits: int) -> np.ndarray:
-    """64-bit numbers with their lowest ``bits`` bits moved to the top."""
-    return (value >> np.uint64(bits)) | (value << np.uint64(64 - bits))
-
-
 def rank_filters(documents: DataFrame, words: int) -> list[Broadcast]:
     """One filter for each of ``COUNTS``, of the shingles that more documents hold.
 
-    Counting takes one shuffle of 8 bytes a shingle, packed into arrays by the lowest bits.
-    These also choose the words of the filters, so every part of the shuffle makes its own share of them.
+    Counting takes one shuffle, packed into arrays by the lowest bits. These also choose the words
+    of the filters, so every part of the shuffle makes its own share of them. Within a part,
+    4 bytes hold all other bits that a filter looks at.
     """
     spark = documents.sparkSession
     size = filter_words(documents.count()).bit_length() - 1
@@ -67,10 +64,12 @@ def rank_filters(documents: DataFrame, words: int) -> list[Broadcast]:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, value in lower_sets(batch, words):
-                shingle, count = np.unique(turned(value, bits), return_counts=True)
-                ends = np.searchsorted(shingle >> np.uint64(64 - bits), np.arange((1 << bits) + 1)).astype(np.int32)
+                part = value & np.uint64((1 << bits) - 1)
+                rest = value >> np.uint64(bits) & np.uint64(MIDDLE - 1) | value >> np.uint64(52) << np.uint64(20)
+                shingle, count = np.unique(part << np.uint64(32) | rest, return_counts=True)
+                ends = np.searchsorted(shingle >> np.uint64(32), np.arange((1 << bits) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(1 << bits)), pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle.view(np.int64))),
+                    [pa.array(np.arange(1 << bits)), pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle.astype(np.uint32).view(np.int32))),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(count.astype(np.int32)))], ["part", "shingle", "count"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,16 +78,17 @@ def rank_filters(documents: DataFrame, words: int) -> list[Broadcast]:
             held = pa.Table.from_batches([row for _, row in group])
             shingle, count = (pc.list_flatten(held.column(c)).to_numpy() for c in ("shingle", "count"))
             order = np.argsort(shingle)
-            shingle, count = shingle[order].view(np.uint64), count[order]
-            first = np.flatnonzero(np.diff(shingle, prepend=~shingle[:1]))
-            shingle, count = turned(shingle[first], 64 - bits), np.add.reduceat(count, first) if len(first) else count
+            shingle, count = shingle[order].view(np.uint32).astype(np.uint64), count[order]
+            first = np.flatnonzero(np.diff(shingle, prepend=MIDDLE << 12))
+            shingle, count = shingle[first], np.add.reduceat(count, first) if len(first) else count
+            shingle = shingle >> np.uint64(20) << np.uint64(52) | (shingle & np.uint64(MIDDLE - 1)) << np.uint64(bits)
             for rank, least in enumerate(COUNTS):
                 table, more = np.zeros(1 << (sizes[rank] - bits), np.uint64), shingle[count > least]
                 np.bitwise_or.at(table, ((more & np.uint64((1 << sizes[rank]) - 1)) >> np.uint64(bits)).astype(np.int64), marks(more))
                 if len(more):
                     yield pa.RecordBatch.from_pylist([{"rank": rank, "part": part, "bits": table.tobytes()}])
 
-    parts = documents.select("text").mapInArrow(packed, "part long, shingle array<long>, count array<int>")
+    parts = documents.select("text").mapInArrow(packed, "part long, shingle array<int>, count array<int>")
     found = parts.repartition("part").sortWithinPartitions("part").mapInArrow(counted, "rank long, part long, bits binary")
     tables = [np.zeros((1 << (n - bits), 1 << bits), np.uint64) for n in sizes]
     for row in found.toArrow().to_pylist():
@@ -165,8 +165,12 @@ def jaccard_components(documents: DataFrame, percent: int = 80, words: int = 5,
     pairs = materialize(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
     buckets = entries.select(F.col("shingle").alias("bucket"), "leader").union(
-        groups.filter("members > 2").select("group", "leader")).join(members, "leader").select("bucket", "id")
-    buckets = materialize(buckets)
+        groups.filter("members > 2").select("group", "leader"))
+    # Copies of a text share many shingles: of those that the same groups hold, one is enough.
+    held_by = buckets.groupBy("bucket").agg(F.sum(F.xxhash64("leader") % (1 << 31)).alias("sum"), F.bit_xor(
+        F.xxhash64("leader", F.lit(1))).alias("xor"), F.count("*").alias("count"), F.min("leader").alias("least"))
+    buckets = buckets.join(held_by.groupBy("sum", "xor", "count", "least").agg(F.min("bucket").alias("bucket")), "bucket")
+    buckets = materialize(buckets.join(members, "leader").select("bucket", "id"))
     keep = key_filter(buckets.select("id").union(pairs.select(F.explode(F.array("a", "b")))).distinct().select(
         F.xxhash64("id").alias("mixed")), "mixed", filter_words(found.count(), 1))
 

@@ -328,6 +328,14 @@ def apply_change_log(changes: DataFrame, key: str = "id", order: str = "lsn",
     return latest.filter(F.col(op) != "d").drop(op)
 
 
+def order_buckets(df: DataFrame, order: str, bucket_rows: int) -> DataFrame:
+    """Add ``_bucket``, a range of ``order`` with about ``bucket_rows`` rows; there are 32 ranges at least."""
+    buckets = max(32, df.count() // bucket_rows)
+    cuts = df.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.1 / buckets)
+    splits = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
+    return Bucketizer(splits=splits, inputCol=order, outputCol="_bucket").transform(df)
+
+
 def next_by_key(df: DataFrame, key: str, order: str, carry: str, out: str,
                 bucket_rows: int = 10_000_000) -> DataFrame:
     """Add ``out``: the ``carry`` value of the next row of the same key by ``order``.
@@ -339,10 +347,7 @@ def next_by_key(df: DataFrame, key: str, order: str, carry: str, out: str,
     the first row of the key's next non-empty bucket, found from one summary row
     per bucket. ``df`` is read several times, so pass a stored result.
     """
-    buckets = max(32, df.count() // bucket_rows)
-    cuts = df.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.1 / buckets)
-    splits = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
-    b = Bucketizer(splits=splits, inputCol=order, outputCol="_bucket").transform(df)
+    b = order_buckets(df, order, bucket_rows)
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(order)
     b = b.withColumn("_next", F.lead(carry).over(in_bucket))
     firsts = b.groupBy(key, "_bucket").agg(F.min_by(F.col(carry), F.col(order)).alias("_first"))

@@ -22,6 +22,20 @@ VIDEO_FIELDS = ["kind", "videoId", "publishedAt", "channelId", "title", "descrip
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
+def record_array(data: Column, field: str) -> Column:
+    """The array under ``field`` of a UTF-8 JSON object; null if there is none."""
+    text = decode_text(data)
+    # A parser stops after the first value; in an array, text after it makes the whole invalid.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.try_variant_get(F.when(alone, F.try_parse_json(text)), f"$.{field}", "array<variant>")
+
+
+def array_length(data: Column, field: str) -> Column:
+    """How many records a message holds under ``field``; null if it is not a valid message."""
+    items = record_array(data, field)
+    return F.when(items.isNotNull(), F.size(items))
+
+
 def explode_records(messages: DataFrame, field: str, fields: list[str], keep: list[str] = (),
                     integers: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of the array under ``field`` in each message's JSON.
@@ -31,11 +45,7 @@ def explode_records(messages: DataFrame, field: str, fields: list[str], keep: li
     that is not an object gives a row of nulls. Messages that are not one UTF-8 JSON value,
     lack the key or hold ``[]`` give no rows.
     """
-    text = decode_text(F.col("data"))
-    # A parser stops after the first value; in an array, text after it makes the whole invalid.
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    items = F.try_variant_get(F.when(alone, F.try_parse_json(text)), f"$.{field}", "array<variant>")
-    parsed = parse_once(messages.select(*keep, "data"), "_items", items)
+    parsed = parse_once(messages.select(*keep, "data"), "_items", record_array(F.col("data"), field))
     exploded = parsed.select(*keep, F.posexplode("_items").alias("position", "_item"))
 
     def value(name: str) -> Column:

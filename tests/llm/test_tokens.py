@@ -17,7 +17,8 @@ from tidewater.llm.id_files import id_file_round_trip
 from tidewater.llm.packing import pack_documents, plan_windows
 from tidewater.llm.token_counts import PieceCounter, count_tokens
 
-TEXTS = st.lists(st.text(alphabet=st.sampled_from(list("ab Z.é,'\n\t▁12<|>ß中  \x00")), max_size=30), max_size=6)
+BLOCKS = [*"ab Z.é,'\n\t▁12<|>ß中  \x00", "<|endoftext|>", "<s>", "</s>"]
+TEXTS = st.lists(st.lists(st.sampled_from(BLOCKS), max_size=30).map("".join), max_size=6)
 
 
 def test_counts_are_the_library_s(spark, odd, empty, vocabulary):
@@ -28,7 +29,7 @@ def test_counts_are_the_library_s(spark, odd, empty, vocabulary):
     assert count_tokens(empty, path).count() == 0
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=400, deadline=None)
 @given(TEXTS)
 def test_any_text_counts_and_encodes_like_the_library(texts):
     folder = os.environ["TOKENIZER_DIR"]

@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 1_000_000
+# Learnt words are forgotten beyond this size; a word costs about 200 bytes more than its letters.
+CACHED_BYTES = 64 << 20
+WORD_BYTES = 200
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 PUNCTUATION = r"!-&(-/:-@\[-`{-~"
 SPACE = r"\t\n\x0b\x0c\r \x85\xa0  -     　"
@@ -43,6 +45,9 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = byte_letters()
         self.known: dict[str, bytes] = {}
+        self.size = 0
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
+        self.added = "|".join(added) or r"^\b$"
 
     def cut(self, texts: pa.Array) -> pa.ListArray:
         return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
@@ -57,6 +62,16 @@ class WordIds:
             self.known[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
         return self.known[part]
 
+    def parts(self, texts: pa.Array) -> pa.ListArray:
+        """The texts cut into words. The library splits at added tokens first, so a text with one stays whole."""
+        held = pc.match_substring_regex(texts, self.added)
+        if not pc.any(held).as_py():
+            return self.cut(texts)
+        whole = self.cut(pc.if_else(held, "", texts)).to_pylist()
+        for i in np.flatnonzero(held.to_numpy(zero_copy_only=False)):
+            whole[i] = [texts[i].as_py()]
+        return pa.array(whole, pa.list_(pa.string()))
+
     def merge(self, words: list[str]) -> None:
         """Learn the ids of words not met before."""
         others = []
@@ -70,12 +85,15 @@ class WordIds:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text starts among them, with the end last."""
-        parts = self.cut(pc.fill_null(texts, ""))
+        parts = self.parts(pc.fill_null(texts, ""))
         coded = parts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
+        if self.size > CACHED_BYTES:
             self.known.clear()
-        self.merge([w for w in words if w not in self.known])
+            self.size = 0
+        new = [w for w in words if w not in self.known]
+        self.merge(new)
+        self.size += sum(map(len, new)) + WORD_BYTES * len(new)
         ids = pa.array([self.known[w] for w in words], pa.large_binary()).take(coded.indices)
         _, ends, data = ids.buffers()
         starts = np.frombuffer(ends, np.int64, len(ids) + 1)[parts.offsets.to_numpy()] // 4

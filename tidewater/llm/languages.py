@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.llm.memory import frees_memory
 from tidewater.llm.words import byte_slices, split_words
 from tidewater.session import materialize
 
 WORD_START = "▁"
-LONGEST_PIECE = 10
 LONGEST_RUN = 32
 RARE = 1e-9
-CACHED_WORDS = 600_000
+CACHED_RUNS = 200_000
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 
@@ -49,7 +49,7 @@ def vocabulary_pieces(path: str) -> list[str]:
 
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = (library.id_to_piece(i).lower() for i in range(library.get_piece_size()))
-    return sorted({p for p in pieces if len(p) <= LONGEST_PIECE and LETTERS.fullmatch(p.removeprefix(WORD_START))})
+    return sorted({p for p in pieces if LETTERS.fullmatch(p.removeprefix(WORD_START))})
 
 
 def letter_runs(word: str) -> list[str]:
@@ -58,12 +58,15 @@ def letter_runs(word: str) -> list[str]:
             for run in LETTERS.findall(word) for i in range(0, len(run), LONGEST_RUN)]
 
 
-def expected_pieces(run: str, pieces: dict[str, float], count: int, found: dict[str, float]) -> None:
-    """Add how often each piece is expected in ``count`` copies of a run, over all its segmentations."""
+def expected_pieces(run: str, pieces: dict[str, float], longest: int, count: int, found: dict[str, float]) -> None:
+    """Add how often each piece is expected in ``count`` copies of a run, over all its segmentations.
+
+    No piece has more than ``longest`` characters.
+    """
     size = len(run)
     ahead, behind, used = [1.0] + [0.0] * size, [0.0] * size + [1.0], []
     for end in range(1, size + 1):
-        for start in range(max(0, end - LONGEST_PIECE), end):
+        for start in range(max(0, end - longest), end):
             p = pieces.get(run[start:end])
             if p is None and end - start == 1:
                 p = RARE
@@ -96,6 +99,7 @@ def learn_languages(labelled: DataFrame, vocabulary: str, documents_per_language
                         .groupBy(lang, "word").count()
                         .repartition(labelled.sparkSession.sparkContext.defaultParallelism))
     model = {k: dict.fromkeys(pieces, 1 / len(pieces)) for k in languages}
+    longest = max(map(len, pieces))
     for _ in range(turns):
         shared = labelled.sparkSession.sparkContext.broadcast(model)
 
@@ -104,7 +108,7 @@ def learn_languages(labelled: DataFrame, vocabulary: str, documents_per_language
             for batch in batches:
                 for language, word, count in zip(*(c.to_pylist() for c in batch.columns)):
                     for run in letter_runs(word):
-                        expected_pieces(run, shared.value[language], count, found[language])
+                        expected_pieces(run, shared.value[language], longest, count, found[language])
             for language, counts in found.items():
                 yield pa.RecordBatch.from_pydict({"lang": [language] * len(counts), "piece": list(counts),
                                                   "n": list(counts.values())})
@@ -125,22 +129,38 @@ class Scorer:
     def __init__(self, model: LanguageModel) -> None:
         self.languages = model.languages
         self.number = {piece: i for i, piece in enumerate(model.pieces)}
+        for piece in model.pieces:
+            for end in range(len(piece) - 1, 0, -1):
+                if self.number.setdefault(piece[:end], -1) >= 0:
+                    break
         # The last row is for a letter that no piece has.
         self.table = np.array([*model.pieces.values(), (RARE,) * len(model.languages)])
         self.known: dict[str, np.ndarray] = {}
 
+    def found(self, runs: list[str]) -> Iterator[int]:
+        """The pieces in each run as numbers that sort by end and start, with the run and the piece.
+
+        ``number`` also knows the beginnings of pieces, so a search stops where no piece goes on.
+        """
+        get, unknown = self.number.get, len(self.table) - 1
+        for i, run in enumerate(runs):
+            for start in range(len(run)):
+                piece = get(run[start], -1)
+                yield ((start + 1 << 6 | start) << 24 | i) << 17 | (piece if piece >= 0 else unknown)
+                for end in range(start + 2, len(run) + 1):
+                    piece = get(run[start:end])
+                    if piece is None:
+                        break
+                    if piece >= 0:
+                        yield ((end << 6 | start) << 24 | i) << 17 | piece
+
     def forward(self, runs: list[str]) -> np.ndarray:
         """Log probability of each run in each language, summed over all its segmentations.
 
         Pieces found in the runs are put in the order of their end and start, so that each
         step of the forward algorithm is taken for all runs at once.
         """
-        get, unknown = self.number.get, len(self.table) - 1
-        found = np.sort(np.fromiter((
-            ((end << 6 | start) << 24 | i) << 17 | piece
-            for i, run in enumerate(runs) for start in range(len(run))
-            for end in range(start + 1, min(len(run), start + LONGEST_PIECE) + 1)
-            if (piece := get(run[start:end], unknown if end == start + 1 else -1)) >= 0), np.int64))
+        found = np.sort(np.fromiter(self.found(runs), np.int64))
         row, piece, step = found >> 17 & 0xFFFFFF, found & 0x1FFFF, found >> 41
         reached = np.zeros((LONGEST_RUN + 2, len(runs), len(self.languages)))
         reached[0] = 1
@@ -165,7 +185,7 @@ class Scorer:
     def score(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its probability among the languages."""
         words, codes, starts = split_words(texts, lower=True)
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_RUNS:
             self.known.clear()
         table = self.words(words)
         total = np.empty((len(texts), len(self.languages)))
@@ -190,6 +210,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
         return kept.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
+    @frees_memory
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
         for batch in batches:

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.llm.encoders import SpacedWordIds
+from tidewater.llm.memory import frees_memory
 from tidewater.llm.words import byte_slices
-from tidewater.session import run_folder
+from tidewater.session import materialize, run_folder
 
+# Up to this many rows of 16 bytes, the first numbers of the tasks are sent to every executor instead of shuffling the ids.
+SENT_ROWS = 1_000_000
 PIECES = "start long, length int, doc_tokens long, ids binary, task int, nth long"
 PLAN = "length int, first_piece long, end_piece long, first_sequence long, per_sequence int, first_offset int"
 
@@ -99,6 +102,7 @@ def cut_pieces(documents: DataFrame, vocabulary: str, size: int, end_id: int, ke
     """
     schema = StructType([documents.schema[key], *StructType.fromDDL(PIECES)])
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = SpacedWordIds(vocabulary), TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
@@ -136,31 +140,43 @@ def pack_documents(documents: DataFrame, vocabulary: str, size: int = 1024, end_
     or repeated key is carried along, each row packed as a document of its own; other
     columns are ignored. An empty table gives no rows.
     """
-    spark = documents.sparkSession
-    folder = run_folder(spark, "packing")
-    # Written once, so that the number of a piece is the same whenever it is read.
+    pieces = stored_pieces(documents, vocabulary, size, end_id, key, text)
+    return place_pieces(pieces, size).select(key, "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
+
+
+def stored_pieces(documents: DataFrame, vocabulary: str, size: int, end_id: int, key: str, text: str) -> DataFrame:
+    """The pieces, written once, so that the number of a piece is the same whenever it is read."""
+    folder = run_folder(documents.sparkSession, "packing")
     cut_pieces(documents, vocabulary, size, end_id, key, text).write.option("compression", "zstd").parquet(folder)
-    pieces = spark.read.parquet(folder)
+    return documents.sparkSession.read.parquet(folder)
+
+
+def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces; their other columns are carried along."""
+    spark = pieces.sparkSession
     per_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    per_task = per_task.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    lengths = {r.length: r.n for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_task = materialize(per_task.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    lengths = {r[0]: r[1] for r in per_task.groupBy("length").agg(F.sum("n")).collect()}
     # A few rows for each length up to ``size``: small at any corpus size.
     plan = spark.createDataFrame(plan_windows(lengths, size), PLAN).groupBy("length").agg(
         F.array_sort(F.collect_list(F.struct("end_piece", "first_piece", "first_sequence", "per_sequence",
                                              "first_offset"))).alias("runs"))
     number = F.col("before") + F.col("nth")
     run = F.filter("runs", lambda r: (r.first_piece <= number) & (number < r.end_piece))[0]
-    placed = (pieces.join(per_task, ["length", "task"]).join(F.broadcast(plan), "length")
+    starts = per_task.drop("n")
+    if starts.count() <= SENT_ROWS:
+        starts = F.broadcast(starts)
+    placed = (pieces.join(starts, ["length", "task"]).join(F.broadcast(plan), "length")
               .withColumn("run", run).withColumn("step", number - F.col("run.first_piece")))
-    return placed.select(
-        key, "start", F.col("length").cast("long").alias("length"), "doc_tokens", "ids",
-        (F.col("run.first_sequence") + F.floor(F.col("step") / F.col("run.per_sequence"))).alias("sequence_id"),
-        (F.col("run.first_offset") + F.col("step") % F.col("run.per_sequence") * F.col("length")).alias("offset"))
+    return placed.withColumns({
+        "length": F.col("length").cast("long"),
+        "sequence_id": F.col("run.first_sequence") + F.floor(F.col("step") / F.col("run.per_sequence")),
+        "offset": F.col("run.first_offset") + F.col("step") % F.col("run.per_sequence") * F.col("length")})
 
 
-def packed_pieces(documents: DataFrame, vocabulary: str) -> DataFrame:
+def packed_pieces(documents: DataFrame, vocabulary: str, size: int = 1024) -> DataFrame:
     """Where each piece of each document went, with a checksum of its ids instead of the ids."""
-    packed = pack_documents(documents, vocabulary)
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+    pieces = stored_pieces(documents, vocabulary, size, 0, "doc_id", "text")
+    packed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), size)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

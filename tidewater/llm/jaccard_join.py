@@ -152,7 +152,8 @@ def jaccard_components(documents: DataFrame, percent: int = 80, words: int = 5,
         F.min("first").alias("leader"), F.first("prefix").alias("prefix"), F.count("*").alias("members"))
     entries = groups.select("leader", "size", F.inline("prefix"))
     held = entries.groupBy("shingle").agg(
-        F.min_by(F.struct("leader", "size", "place"), F.struct("place", "leader")).alias("head"), F.count("*").alias("groups"))
+        F.min_by(F.struct("leader", "size", "place"), F.struct("place", "leader")).alias("head"), F.count("*").alias("groups"),
+        F.min("size").alias("least"))
     entries = materialize(entries.join(held.filter("groups > 1"), "shingle"))
     members = sets.join(groups.select("group", "size", "leader"), ["group", "size"]).select("leader", F.col("first").alias("id"))
 
@@ -164,12 +165,15 @@ def jaccard_components(documents: DataFrame, percent: int = 80, words: int = 5,
     pairs = pairs.union(members.filter("id != leader").select("id", F.col("leader").alias("other")))
     pairs = materialize(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
-    buckets = entries.select(F.col("shingle").alias("bucket"), "leader").union(
-        groups.filter("members > 2").select("group", "leader"))
+    # The first shingle that two similar sets share leaves both enough shingles behind it, so sets with fewer can go.
+    buckets = entries.filter((100 + percent) * (F.col("size") - F.col("place")) >= percent * (F.col("size") + F.col("least")))
+    buckets = buckets.select(F.col("shingle").alias("bucket"), "leader")
     # Copies of a text share many shingles: of those that the same groups hold, one is enough.
     held_by = buckets.groupBy("bucket").agg(F.sum(F.xxhash64("leader") % (1 << 31)).alias("sum"), F.bit_xor(
         F.xxhash64("leader", F.lit(1))).alias("xor"), F.count("*").alias("count"), F.min("leader").alias("least"))
-    buckets = buckets.join(held_by.groupBy("sum", "xor", "count", "least").agg(F.min("bucket").alias("bucket")), "bucket")
+    held_by = held_by.filter("count > 1").groupBy("sum", "xor", "count", "least").agg(F.min("bucket").alias("bucket"))
+    buckets = buckets.join(held_by.select("bucket"), "bucket").union(
+        groups.filter("members > 2").select(F.col("group").alias("bucket"), "leader"))
     buckets = materialize(buckets.join(members, "leader").select("bucket", "id"))
     keep = key_filter(buckets.select("id").union(pairs.select(F.explode(F.array("a", "b")))).distinct().select(
         F.xxhash64("id").alias("mixed")), "mixed", filter_words(found.count(), 1))

@@ -185,6 +185,39 @@ def test_erased_accounts_leave_no_trace(spark, root, tmp_dir):
     assert files
 
 
+def test_compacted_log_keeps_every_state(spark, root):
+    changes, limit = py_changes(root), dt.date(2025, 1, 20)
+    rows = defaultdict(list)
+    for (table, lsn), (op, ts, _, _, image) in changes.items():
+        old = ts is not None and image.get("id") is not None and day_of(ts) <= limit
+        rows[(table, image["id"]) if image.get("id") is not None else (table, None, lsn)].append((lsn, op, old))
+    want = set()
+    for (table, *_), log in rows.items():
+        last = max((r for r in log if r[2]), default=None)
+        newer = [r for r in log if not r[2]]
+        want |= {(table, r[0]) for r in newer}
+        if last and (last[1] != "d" or newer):
+            want.add((table, last[0]))
+    got = cdc_audit.changelog_compact(spark, root)
+    assert {(r.table, r.lsn) for r in got.collect()} == want and got.count() == len(want) < len(changes)
+    full = {(r.table, r.lsn): r for r in cdc_audit.changelog_rows(spark, root).collect()}
+    assert all(full[r.table, r.lsn] == r for r in got.collect())
+
+
+def test_replica_orphan_rows(spark, root):
+    last = {}
+    for (table, lsn), (op, _, _, _, image) in py_changes(root).items():
+        if image.get("id") is not None and lsn > last.get((table, image["id"]), (-1,))[0]:
+            last[table, image["id"]] = (lsn, op, image)
+    want = set()
+    for (table, i), (lsn, op, image) in last.items():
+        field, parent = {"transfers": ("account_id", "accounts"), "accounts": ("branch_id", "branches")}.get(table, ("", ""))
+        to = (parent, image.get(field))
+        if op != "d" and to[1] is not None and last.get(to, (0, "d"))[1] == "d":
+            want.add((table, i, lsn, *to, "deleted" if to in last else "unseen"))
+    assert {tuple(r) for r in cdc_audit.replica_orphan_rows(spark, root).collect()} == want
+
+
 def test_feed_daily_report(spark, root):
     want = defaultdict(Counter)
     for feed, (table, field) in cdc_audit.FEEDS.items():

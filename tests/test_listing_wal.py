@@ -5,7 +5,7 @@ import pytest
 from tidewater.operators import wal as W
 from tidewater.operators.delimited import split_delimited_records
 from tidewater.plans.listings import LISTING_SCHEMA
-from tidewater.plans.wal import capture_slot
+from tidewater.plans.wal import capture_slot, drain_slot
 
 
 def test_listing_lines(spark):
@@ -66,3 +66,25 @@ def test_slot_advances_after_a_failed_advance(spark, tmp_dir):
     assert moved == ["0/16B3800"] and spark.read.parquet(f"{tmp_dir}/landed").count() == 2
     capture_slot(spark, recs.limit(0), f"{tmp_dir}/landed", moved.append)
     assert len(moved) == 1
+
+
+def test_slot_is_drained_in_bounded_peeks_that_read_only_their_days(spark, tmp_dir):
+    """The records are made up: ten transactions on each of three days."""
+    pending = [(f"0/{i + 16:X}", str(i), '{"timestamp": "2025-01-0%d 10:00:00+00", "change": []}' % (1 + i // 10)) for i in range(30)]
+    slot, peeks = list(pending), []
+
+    def peek():
+        peeks.append(len(slot[:7]))
+        return spark.createDataFrame(slot[:7], "lsn string, xid string, data string")
+
+    def advance(lsn):
+        while slot and int(slot[0][0][2:], 16) <= int(lsn[2:], 16):
+            slot.pop(0)
+
+    path = f"{tmp_dir}/landed"
+    assert drain_slot(spark, peek, path, advance) == 30 and peeks == [7, 7, 7, 7, 2, 0]
+    # A file that nobody can read shows that other days are left alone.
+    with open(f"{path}/commit_day=2025-01-01/broken.parquet", "w") as broken:
+        broken.write("not parquet")
+    slot.extend(pending[25:])
+    assert drain_slot(spark, peek, path, advance) == 0 and not slot

@@ -121,3 +121,35 @@ def log_gaps(commits: DataFrame, received: DataFrame, bucket_rows: int = 10_000_
         F.min("lsn").alias("first_lsn"), F.max("lsn").alias("last_lsn"), F.count("*").alias("n_missing"),
         F.min_by("committed_at", "lsn").alias("first_committed_at"),
         F.max_by("committed_at", "lsn").alias("last_committed_at")).drop("_gap")
+
+
+def compacted(log: DataFrame, old: Column) -> DataFrame:
+    """A change log without the ``old`` changes that a later old change of the same row has replaced.
+
+    If what is left of a row is one old delete, it goes too. The state at any time after the old
+    changes stays the same. Changes without an id all stay, as do those where ``old`` is null.
+    """
+    marked = log.withColumn("_old", F.coalesce(old & F.col("id").isNotNull(), F.lit(False)))
+    row = F.when(F.col("_old"), F.struct(*log.columns))
+    last = marked.filter("id is not null").groupBy(F.col("table").alias("_table"), F.col("id").alias("_id")).agg(
+        F.max_by(row, F.when(F.col("_old"), F.col("lsn"))).alias("_last"), F.count_if(~F.col("_old")).alias("_newer"))
+    needed = last.filter("_last is not null and (_last.op != 'd' or _newer > 0)").select("_last.*")
+    return marked.filter("not _old").drop("_old").unionByName(needed)
+
+
+def orphans(changes: DataFrame, references: dict[str, tuple[str, str]]) -> DataFrame:
+    """Current rows that refer to a row which does not exist now.
+
+    ``references`` gives for a table the column that refers to another table, and that table.
+    ``parent_state`` is ``deleted``, or ``unseen`` if the log has no change of the parent at all.
+    """
+    parent_id = F.coalesce(*[F.when(F.col("table") == t, F.col(c)) for t, (c, _) in references.items()])
+    latest = materialize(changes.filter("id is not null").groupBy("table", "id").agg(
+        F.max_by(F.struct("lsn", "op", parent_id.alias("parent_id")), "lsn").alias("last")).select("table", "id", "last.*"))
+    parent = F.coalesce(*[F.when(F.col("table") == t, F.lit(p)) for t, (_, p) in references.items()])
+    children = latest.filter("op != 'd' and parent_id is not null").select(
+        "table", "id", F.col("lsn").alias("last_lsn"), parent.alias("parent_table"), "parent_id")
+    parents = latest.select(F.col("table").alias("parent_table"), F.col("id").alias("parent_id"), F.col("op").alias("parent_op"))
+    found = children.join(parents, ["parent_table", "parent_id"], "left").filter("parent_op is null or parent_op = 'd'")
+    state = F.when(F.col("parent_op").isNull(), "unseen").otherwise("deleted")
+    return found.select("table", "id", "last_lsn", "parent_table", "parent_id", state.alias("parent_state"))

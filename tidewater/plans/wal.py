@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.times import utc_date
 from tidewater.operators import wal as W
 from tidewater.session import materialize, path_exists, run_folder
 from tidewater.tables import read_table
@@ -24,33 +25,52 @@ def capture_slot(spark: SparkSession, peeked: DataFrame, landed_path: str,
                  advance: Callable[[str], None] | None = None) -> int:
     """Append peeked slot records whose lsn has not landed; then advance the slot.
 
-    Returns how many records were appended. Records read twice count once. The
+    Returns how many records were appended. Records read twice count once. The landed table is
+    partitioned by the UTC day of the commit, and only the days of the peeked records are read. The
     slot also advances when every record had landed before, so a run that died
     between the two steps is made good by the next one. The peeked records are
     stored first: a second read of the slot could return more than was landed.
     """
-    batch = materialize(W.landed_records(peeked.dropDuplicates(["lsn"])))
+    landed = W.landed_records(peeked.dropDuplicates(["lsn"]))
+    batch = materialize(landed.withColumn("commit_day", utc_date(F.col("commit_ts"))))
     fresh = batch
     if path_exists(spark, landed_path):
-        fresh = batch.join(spark.read.parquet(landed_path).select("lsn"), "lsn", "left_anti")
+        days = [r[0] for r in batch.select("commit_day").distinct().collect()]
+        earlier = spark.read.schema(batch.schema).parquet(landed_path).filter(
+            F.col("commit_day").isin([d for d in days if d]) | (F.col("commit_day").isNull() & F.lit(None in days)))
+        fresh = batch.join(earlier.select("lsn"), "lsn", "left_anti")
     n = fresh.count()
     if n:
-        fresh.write.mode("append").parquet(landed_path)
+        fresh.write.mode("append").partitionBy("commit_day").parquet(landed_path)
     last = batch.orderBy(F.col("lsn_hi").desc(), F.col("lsn_lo").desc()).select("lsn").first()
     if advance is not None and last is not None:
         advance(last[0])
     return n
 
 
-def slot_peek_reader(spark: SparkSession, conn, slot: str) -> Callable[[], DataFrame]:
-    """A reader of the slot's pending records that does not consume them (PostgreSQL).
+def drain_slot(spark: SparkSession, peek: Callable[[], DataFrame], landed_path: str,
+               advance: Callable[[str], None]) -> int:
+    """Land all pending records, one bounded peek after the other, and return how many were appended.
 
-    The read is one JDBC query, so it runs serially, as a slot must be read.
+    ``peek`` returns the slot's next records, at most as many as one task can hold, and none at the
+    end. The slot moves on only once they have landed, so a run can stop anywhere and start again.
+    """
+    total = 0
+    while not (peeked := materialize(peek())).isEmpty():
+        total += capture_slot(spark, peeked, landed_path, advance)
+    return total
+
+
+def slot_peek_reader(spark: SparkSession, conn, slot: str, changes: int = 100_000) -> Callable[[], DataFrame]:
+    """A reader of the slot's next records that does not consume them (PostgreSQL).
+
+    It stops after the transaction that reaches ``changes``. The read is one JDBC query, so it runs
+    serially, as a slot must be read.
     """
     from tidewater.sources.jdbc import jdbc_query_scan
 
     sql = (f"SELECT lsn::text AS lsn, xid::text AS xid, data FROM pg_logical_slot_peek_changes("
-           f"'{slot}', NULL, NULL, 'pretty-print', '1')")
+           f"'{slot}', NULL, {changes}, 'pretty-print', '1')")
     return lambda: jdbc_query_scan(spark, conn, sql)
 
 
@@ -66,7 +86,7 @@ def slot_advancer(spark: SparkSession, conn, slot: str) -> Callable[[str], None]
 
 def wal_capture_job(spark: SparkSession, conn, slot: str, landed_path: str) -> int:
     """Land pending slot records without losing or doubling them, then advance the slot."""
-    return capture_slot(spark, slot_peek_reader(spark, conn, slot)(), landed_path, slot_advancer(spark, conn, slot))
+    return drain_slot(spark, slot_peek_reader(spark, conn, slot), landed_path, slot_advancer(spark, conn, slot))
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:

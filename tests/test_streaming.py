@@ -1,3 +1,4 @@
+import glob
 import json
 import os
 
@@ -72,13 +73,28 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, tmp_dir):
 
 def test_upsert_ignores_older_changes(spark, tmp_dir):
     landing = landing_with_files(spark, tmp_dir)
-    sink = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/stage", fields=ACCOUNT_FIELDS, buckets=4)
+    sink = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/stage", fields=ACCOUNT_FIELDS)
     drain_available(stream(spark, landing), sink, f"{tmp_dir}/cp")
     state = {r["id"]: (r["last_lsn"], str(r["balance"])) for r in CL.read_state(spark, f"{tmp_dir}/state", ACCOUNT_FIELDS).collect()}
     # Key 8 was deleted at lsn 6; the late update at lsn 5 must not revive it.
     assert state == {7: (9, "2.50")}
 
 
+def test_upserted_state_grows_by_the_batch_and_is_merged(spark, tmp_dir):
+    sink = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/cp", fields=ACCOUNT_FIELDS, merge_every=3)
+    folders = []
+    for n in range(10):  # made-up changes: key 1 in every batch, one more key in each
+        rows = [(f"m{n}{key}", None, None, json.dumps(change(n, key, 10 * n + key % 7, "u", 1000 + n, "1.00")).encode())
+                for key in (1, 100 + n)]
+        sink(spark.createDataFrame(rows, MESSAGE_SCHEMA), n)
+        folders.append(len(glob.glob(f"{tmp_dir}/state/part=*")))
+        if n == 1:
+            assert [spark.read.parquet(f).count() for f in glob.glob(f"{tmp_dir}/state/part=*")] == [2, 2]
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    state = {r["id"]: r["last_lsn"] for r in CL.read_state(spark, f"{tmp_dir}/state", ACCOUNT_FIELDS).collect()}
+    assert state == {1: 91} | {100 + n: 10 * n + (100 + n) % 7 for n in range(10)}
+
+
 def test_activity_counts_once(spark, tmp_dir):
     landing = landing_with_files(spark, tmp_dir)
     sink = CL.ActivitySink(spark, f"{tmp_dir}/counts")
@@ -165,15 +181,15 @@ def test_sinks_absorb_a_replayed_batch(spark, tmp_dir):
     batch = spark.createDataFrame(
         [(mid, None, None, json.dumps(p).encode()) for mid, p in batches_of_changes()[1] + batches_of_changes()[2]],
         MESSAGE_SCHEMA)
-    upsert = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/stage", fields=ACCOUNT_FIELDS, buckets=4)
+    upsert = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/stage", fields=ACCOUNT_FIELDS)
     archive = CL.ArchiveSink(spark, f"{tmp_dir}/archive")
     for _ in range(2):
         upsert(batch, 7)
         archive(batch, 7)
     state = sorted((r["id"], r["last_lsn"]) for r in CL.read_state(spark, f"{tmp_dir}/state", ACCOUNT_FIELDS).collect())
     assert state == [(7, 9)]
-    # A new checkpoint counts batches from 0 again; another number of buckets must not double a key.
-    again = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/new/stage", fields=ACCOUNT_FIELDS, buckets=7)
+    # A new checkpoint counts batches from 0 again, which must not replace earlier ones.
+    again = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/new/stage", fields=ACCOUNT_FIELDS)
     newer = [("m50", None, None, json.dumps(change(0, 7, 60, "u", 9000, "8.00")).encode())]
     again(spark.createDataFrame(newer, MESSAGE_SCHEMA), 7)
     state = [(r["id"], r["last_lsn"]) for r in CL.read_state(spark, f"{tmp_dir}/state", ACCOUNT_FIELDS).collect()]

@@ -1,8 +1,9 @@
 """Languages, quality rules, addresses and personal data."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tidewater.llm.languages import held_out, identify_languages, learn_languages
+from tidewater.llm.languages import LanguageModel, Scorer, held_out, identify_languages, learn_languages
 from tidewater.llm.personal_data import find_personal_data, learn_secrets, redact
 from tidewater.llm.quality_rules import chance_of_at_most, judge_quality
 from tidewater.llm.url_filters import Rule, judge_addresses
@@ -21,6 +22,19 @@ def test_languages_of_held_out_documents(spark, data_root, odd, empty, vocabular
     assert {r.lang_pred for r in identify_languages(odd, nothing).collect()} == {"und"}
 
 
+def test_every_segmentation_counts():
+    """The probability of a run of letters is the sum over all ways to cut it into pieces."""
+    pieces = {"a": (0.1, 0.3), "b": (0.2, 0.1), "ab": (0.3, 0.2), "aba": (0.05, 0.1), "abab": (0.0, 0.2), "ababababababab": (0.1, 0.01)}
+
+    def total(run, language):
+        return 1.0 if not run else sum(p[language] * total(run[len(piece):], language)
+                                       for piece, p in pieces.items() if run.startswith(piece))
+
+    runs = ["a", "ab", "abab", "bbaba", "ab" * 7, "ab" * 8 + "a"]
+    found = np.exp(Scorer(LanguageModel(["x", "y"], pieces)).forward(runs))
+    assert np.allclose(found, [[total(run, 0), total(run, 1)] for run in runs], rtol=1e-9)
+
+
 def test_binomial_chance_is_exact(spark):
     from math import comb
 

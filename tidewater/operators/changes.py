@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.times import epoch_ms_to_timestamp, utc_date
+from tidewater.operators.drift import all_text, exact_number, is_number, numbers_quoted, with_exact_numbers
 
 VALID_OPS = ("c", "u", "d", "r")
 
@@ -120,9 +121,39 @@ def parse_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(value.alias(name)))))
 
 
+def json_read(text: str, schema: T.StructType) -> str:
+    """SQL that reads JSON text (SQL too) with ``schema``."""
+    options = ", ".join(f"'{k}', '{v}'" for k, v in JSON_OPTIONS.items())
+    return f"from_json({text}, '{schema.simpleString()}', map({options}))"
+
+
+def images_as_sent(text: str, row_schema: T.StructType = ROW_IMAGE) -> str:
+    """SQL for both row images of an envelope, with every value as text just as it was written."""
+    images = T.StructType([T.StructField(side, all_text(row_schema)) for side in ("before", "after")])
+    return json_read(numbers_quoted(text), T.StructType([T.StructField("payload", images)])) + ".payload"
+
+
+def read_envelope(text: str, schema: T.StructType = ENVELOPE) -> Column:
+    """The envelope written in column ``text``, with numbers that were sent as text, or as 3.0 for a whole number.
+
+    Only an envelope in which some field did not have its declared type is read a second time.
+    """
+    payload = schema["payload"].dataType
+    row = payload["after"].dataType
+    if not isinstance(row, T.StructType) or not any(is_number(f.dataType) for f in row.fields):
+        return F.from_json(text, schema, JSON_OPTIONS)
+    fields = ", ".join(f"'{name}', " + (with_exact_numbers(f"sent.{name}", row) if name in ("before", "after")
+                                        else f"read.payload.{name}") for name in payload.fieldNames())
+    return F.expr(f"""
+        transform(array({json_read(text, schema)}), read -> if(
+            read.{CORRUPT} is null or read.payload is null, read,
+            transform(array({images_as_sent(text, row)}), sent ->
+                named_struct('payload', named_struct({fields}), '{CORRUPT}', read.{CORRUPT}))[0]))[0]""")
+
+
 def parse_envelopes(df: DataFrame, text: str = "text", schema: T.StructType = ENVELOPE) -> DataFrame:
     """Parse envelope text (double or single quoted JSON) into column ``envelope``, once per row."""
-    return parse_once(df, "envelope", F.from_json(F.col(text), schema, JSON_OPTIONS))
+    return parse_once(df, "envelope", read_envelope(text, schema))
 
 
 def reject_reason(data: Column, text: Column, envelope: Column) -> Column:
@@ -132,7 +163,7 @@ def reject_reason(data: Column, text: Column, envelope: Column) -> Column:
     JSON object), 'envelope' (op not in c/u/d/r, or table or lsn missing).
     """
     payload = envelope["payload"]
-    # A field of another type than declared is null and makes no reject; text after the object does.
+    # A field whose column cannot hold its value is null and makes no reject; text after the object does.
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     parsed = (envelope.isNotNull() & (envelope[CORRUPT].isNull() | payload.isNotNull())
               & text.rlike(r"^\s*\{") & F.coalesce(alone, F.lit(False)))
@@ -295,6 +326,41 @@ def cdc_flatten_mixed(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(*cols)
 
 
+def lossless_changelog(messages: DataFrame) -> DataFrame:
+    """The flat change log of messages whose row fields may have drifted types.
+
+    A number column takes numbers, and text that is itself a number; a text column takes text, and
+    numbers and booleans as written. What a column cannot hold exactly becomes null, and ``lost``
+    lists it as ``(field, value)``, by the column's name and as it was sent (in an object or a list,
+    numbers stand in quotes).
+    """
+    texts = [f.name for f in ROW_IMAGE.fields if not is_number(f.dataType)]
+    kinds = envelope_schema(T.StructType([T.StructField(name, T.VariantType()) for name in texts]))
+    sides = F.from_json(F.col("text"), kinds, JSON_OPTIONS)["payload"]
+    typed = F.coalesce(sides["after"], sides["before"])
+    names = dict(zip(ROW_IMAGE.fieldNames(), CHANGELOG_COLUMNS))
+
+    def held(name: str) -> Column:
+        sent, dtype = F.col("sent")[name], ROW_IMAGE[name].dataType
+        if is_number(dtype):
+            return F.expr(exact_number(f"sent.{name}", dtype))
+        # Only a value that starts like an object or a list can be one, so few rows are read again.
+        nested = F.when(sent.rlike(r"\A[\[{]"), F.schema_of_variant(typed[name]).rlike("^(OBJECT|ARRAY)"))
+        return F.when(~F.coalesce(nested, F.lit(False)), sent)
+
+    changes = parse_once(valid_changes(messages, envelope_schema(all_text(ROW_IMAGE))), "sides", F.expr(images_as_sent("text")))
+    changes = changes.withColumn("sent", F.coalesce("sides.after", "sides.before"))
+    rows = parse_once(changes, "held", F.struct(*[held(name).alias(name) for name in names]))
+    lost = F.array_compact(F.array(*[
+        F.when(F.col("sent")[name].isNotNull() & F.col("held")[name].isNull(),
+               F.struct(F.lit(column).alias("field"), F.col("sent")[name].alias("value")))
+        for name, column in sorted(names.items(), key=lambda pair: pair[1])]))
+    source = [F.col("payload.source")[f.name].alias(f.name) for f in SOURCE.fields if f.name not in ("table", "lsn")]
+    flat = rows.select("table", "lsn", "message_id", "op", *source, lost.alias("lost"),
+                       *[F.col("held")[name].alias(column) for name, column in names.items()])
+    return distinct_changes(flat).select(*CHANGELOG_COLUMNS, "lost")
+
+
 # --------------------------------------------------------------------------- reports
 
 

@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tidewater.plans import cdc_audit, cdc_reports, events, full_load, listings, posts, wal
+from tidewater.plans import budgets, cdc_audit, cdc_reports, events, full_load, listings, posts, wal
 
-MODULES = (cdc_audit, cdc_reports, events, full_load, listings, posts, wal)
+MODULES = (budgets, cdc_audit, cdc_reports, events, full_load, listings, posts, wal)
 
 
 def jobs() -> dict:

@@ -1,15 +1,15 @@
 """Removal of passages that an earlier document, or the same one earlier, already has.
 
-Documents are factored against the corpus itself, as in relative Lempel-Ziv parsing.
-The reference is indexed in blocks of ``window`` words, each owned by the first
-document that has it. Parsing a document, a factor starts at the first block found in
-the index and is extended word by word while the next block is found too. So a factor
-is as long as it can be, and at its borders every block has been checked: exactly the
-words of blocks that start earlier in the corpus lie in factors.
+Documents are factored against the corpus itself, as in relative Lempel-Ziv parsing. The
+reference is indexed in blocks of ``window`` words, each with the first place that has it.
+A factor starts at the first word whose block stands earlier in the corpus, and goes on
+block by block while its source goes on too; where the source ends, the next factor starts
+with another one. Blocks that cross the border between two factors are checked as well, so
+that exactly the words of blocks which start earlier lie in factors.
 
 Only blocks that can repeat are indexed. Every block has a seed, the smallest hash of
 ``SEED`` neighbouring words in it; equal blocks have equal seeds, and blocks whose
-seed stands in one document only are left out.
+seed stands in one place only are left out.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from tidewater.llm.words import (byte_slices, hash_words, ngram_hashes, sliding_
 
 SEED = 10
 RANK = "_rank"
-SPAN = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
+BODY = "_body"
+FACTOR = StructType([StructField(name, LongType()) for name in ("start", "end", "source", "source_start")])
 
 
 def blocks(hashes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,32 +46,55 @@ def changes(texts: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], (texts[1:] != texts[:-1]) | (values[1:] != values[:-1])]))
 
 
-def first_in_text(texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each block is the first of its text with these words."""
+def times_in_text(texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For the first of equal blocks in a text how many there are, and 0 for the others."""
     order = np.lexsort((hashes, texts))
-    first = np.zeros(len(order), bool)
-    first[order[changes(texts[order], hashes[order])]] = True
-    return first
-
-
-def runs(hit: np.ndarray) -> list[dict[str, int]]:
-    """Start and end of each run of true values."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
-    return [{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])]
+    firsts = changes(texts[order], hashes[order])
+    times = np.zeros(len(order), np.int64)
+    times[order[firsts]] = np.diff(firsts, append=len(order))
+    return times
+
+
+def lookups(at: np.ndarray, earlier: np.ndarray, window: int) -> np.ndarray:
+    """The blocks whose sources are needed: of each run of earlier blocks every ``window``-th and the last."""
+    hits = np.flatnonzero(earlier)
+    new = np.diff(at[hits], prepend=-2) != 1
+    number = np.arange(len(hits))
+    since = number - np.maximum.accumulate(np.where(new, number, 0))
+    return hits[(since % window == 0) | np.append(new[1:], True)[:len(hits)]]
+
+
+def factors(places: list[tuple[int, int, int]], window: int) -> list[dict[str, int]]:
+    """Join blocks, given by position, source and position there, to factors that don't overlap."""
+    found: list[dict[str, int]] = []
+    for at, source, source_at in sorted(places):
+        last, start = found[-1] if found else None, at
+        if last and at <= last["end"]:
+            if (source, source_at - at) == (last["source"], last["source_start"] - last["start"]):
+                last["end"] = at + window
+                continue
+            start = last["end"]
+        if start < at + window:
+            found.append({"start": start, "end": at + window, "source": source, "source_start": source_at + start - at})
+    return found
 
 
 def drop_repeated_passages(documents: DataFrame, window: int = 20, key: str = "doc_id",
                            text: str = "text") -> DataFrame:
     """Remove every word that lies in ``window`` words which start earlier in the corpus.
 
-    Earlier means a smaller key, or the same document further left; null keys come last.
-    Returns the key, ``n_words``, ``n_removed``, ``kept_text`` (kept words joined by one
-    space) and ``factors`` (word positions removed, end exclusive). Null and empty texts
-    have no words. Keys should be unique: rows that share a key count as one document, so
-    none of them takes words from another. Other columns are ignored.
+    Earlier means a smaller key, or the same document further left; null keys come last, in an
+    order of their texts. Returns the key, ``n_words``, ``n_removed``, ``kept_text`` (kept words
+    joined by one space) and ``factors``: word positions removed (end exclusive), the key of a
+    document that has the same words (a number of its own where the key is null), and where they
+    start there. Null and empty texts have no words. Keys should be unique: rows that share a key,
+    and equal texts without one, count as one document, so none of them takes words from another.
+    Other columns are ignored.
     """
-    # Keys are ordered as numbers; a null gets the largest.
-    ranked = documents.select(key, text, F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias(RANK))
+    # Keys are ordered as numbers; rows without one come after them.
+    body = F.xxhash64(F.col(text))
+    rank = F.coalesce(F.col(key).cast("long"), F.shiftrightunsigned(body, 2) + F.lit(1 << 62))
+    ranked = documents.select(key, text, rank.alias(RANK), body.alias(BODY))
     words = filter_words(documents.count())
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,12 +110,14 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20, key: str = "d
             for part in byte_slices(batch, text):
                 different, codes, starts = split_words(part.column(text))
                 at, hashes, seed = blocks(hash_words(different)[codes], starts, window)
-                found = passes(repeated.value, seed)
-                rank = part.column(RANK).to_numpy()[text_of(starts)[at[found]]]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[found].view(np.int64)), pa.array(rank)],
-                                                 ["block", RANK])
-
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                texts = text_of(starts)[at]
+                times = times_in_text(texts, hashes)
+                found = np.flatnonzero((times > 1) | (times == 1) & passes(repeated.value, seed))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[found].view(np.int64)), pa.array(part.column(RANK).to_numpy()[texts[found]]),
+                     pa.array((at[found] - starts[texts[found]]).astype(np.int32))], ["block", RANK, "at"])
+
+    def earlier_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, text):
                 different, codes, starts = split_words(part.column(text))
@@ -102,31 +128,47 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20, key: str = "d
                 lengths = owned.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 own = owned.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ np.repeat(salt, lengths)
                 maybe = np.flatnonzero(passes(repeated.value, seed))
-                earlier = ~first_in_text(texts, hashes)
+                earlier = times_in_text(texts, hashes) == 0
                 earlier[maybe] |= ~np.isin(hashes[maybe] ^ salt[texts[maybe]], own)
-                depth = np.zeros(len(codes) + 1, np.int64)
-                np.add.at(depth, at[earlier], 1)
-                np.add.at(depth, at[earlier] + window, -1)
-                removed = np.cumsum(depth)[:-1] > 0
+                found = lookups(at, earlier, window)
+                row = texts[found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[found].view(np.int64)), pa.array(part.column(RANK).to_numpy()[row]),
+                     part.column(BODY).take(pa.array(row)), pa.array((at[found] - starts[row]).astype(np.int32))],
+                    ["block", RANK, BODY, "at"])
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, text):
+                different, codes, starts = split_words(part.column(text))
                 rows = []
-                for a, b in zip(starts[:-1], starts[1:]):
-                    cut, kept = removed[a:b], codes[a:b]
-                    n = int(np.count_nonzero(cut))
-                    rows.append((b - a, n, " ".join(different[kept[~cut] if n else kept]), runs(cut) if n else []))
-                columns = [pa.array(list(c), t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int64(), pa.string(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))))]
+                for a, b, own, places in zip(starts[:-1], starts[1:], part.column(BODY).to_pylist(),
+                                             part.column("places").to_pylist()):
+                    spans = factors([(p["at"], p["source"], p["source_at"]) for p in places or () if p[BODY] == own], window)
+                    kept = np.ones(b - a, bool)
+                    for span in spans:
+                        kept[span["start"]:span["end"]] = False
+                    rows.append((b - a, b - a - np.count_nonzero(kept), " ".join(different[codes[a:b][kept]]), spans))
+                types = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.struct([(f, pa.int64()) for f in FACTOR.names])))
+                columns = [pa.array(list(c), t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([part.column(key), *columns],
                                                  [key, "n_words", "n_removed", "kept_text", "factors"])
 
     shared = ranked.select(text).mapInArrow(seeds, "seed long").groupBy("seed").count().filter("count > 1")
     repeated = key_filter(shared, "seed", words)
-    owners = (ranked.select(RANK, text).mapInArrow(repeatable, f"block long, {RANK} long")
-              .groupBy("block").agg(F.min(RANK).alias(RANK)))
-    # A document's list is at most as long as its text.
-    owned = owners.groupBy(RANK).agg(F.collect_list("block").alias("owned"))
+    index = (ranked.select(RANK, text).mapInArrow(repeatable, f"block long, {RANK} long, at int")
+             .groupBy("block").agg(F.min(RANK).alias("source"), F.min_by("at", RANK).alias("source_at")))
+    # A document's lists are at most as long as its text.
+    owned = index.groupBy(F.col("source").alias(RANK)).agg(F.collect_list("block").alias("owned"))
+    wanted = ranked.join(owned, RANK, "left").mapInArrow(earlier_blocks, f"block long, {RANK} long, {BODY} long, at int")
+    # Many documents can ask for one block. Joined by another key than the index is grouped by,
+    # both sides are shuffled for the join, and Spark can then split the partition of such a block.
+    found = wanted.withColumn("_block", F.bitwise_not("block")).drop("block").join(
+        index.withColumn("_block", F.bitwise_not("block")).drop("block"), "_block")
+    places = found.groupBy(RANK).agg(F.collect_set(F.struct(BODY, "at", "source", "source_at")).alias("places"))
     schema = StructType([documents.schema[key], *StructType.fromDDL("n_words long, n_removed long, kept_text string"),
-                         StructField("factors", SPAN)])
-    return ranked.join(owned, RANK, "left").mapInArrow(parsed, schema)
+                         StructField("factors", ArrayType(FACTOR))])
+    return ranked.join(places, RANK, "left").mapInArrow(parsed, schema)
 
 
 def passage_dedup_report(documents: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import changes as ch
@@ -219,3 +220,26 @@ def test_a_change_from_the_future_makes_no_other_too_late(spark, tmp_dir):
                                      "message_id string, publish_time timestamp, data binary")
         sink(CL.activity_stream(rows), batch)
     assert sorted(r.n_changes for r in CL.read_activity(spark, f"{tmp_dir}/activity").collect()) == [1, 2]
+
+
+WAITING = {
+    "changes": (lambda spark, root: CL.ChangelogSink(spark, root), CL.read_changelog, 5),
+}
+
+
+@pytest.mark.parametrize("name", WAITING)
+def test_batches_wait_beside_the_dataset_and_count_once(spark, tmp_dir, name):
+    make, read, n = WAITING[name]
+    sink, root = make(spark, f"{tmp_dir}/data"), f"{tmp_dir}/data"
+    messages = spark.createDataFrame(
+        [(mid, None, None, json.dumps(p).encode()) for mid, p in batches_of_changes()[1] + batches_of_changes()[2]],
+        MESSAGE_SCHEMA)
+    for batch in range(2):
+        sink(messages, batch)
+        assert not os.path.exists(root) and read(spark, root).count() == n
+    sink.finish()
+    assert os.path.exists(root) and read(spark, root).count() == n and not os.listdir(f"{root}_arrivals")
+    sink(messages, 2)
+    assert read(spark, root).count() == n
+    sink.finish()
+    assert spark.read.format(getattr(sink, "source", "parquet")).load(root).count() == n

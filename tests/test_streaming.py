@@ -224,6 +224,7 @@ def test_a_change_from_the_future_makes_no_other_too_late(spark, tmp_dir):
 
 WAITING = {
     "changes": (lambda spark, root: CL.ChangelogSink(spark, root), CL.read_changelog, 5),
+    "archive": (lambda spark, root: CL.ArchiveSink(spark, root), CL.read_archive, 5),
 }
 
 
@@ -242,4 +243,4 @@ def test_batches_wait_beside_the_dataset_and_count_once(spark, tmp_dir, name):
     sink(messages, 2)
     assert read(spark, root).count() == n
     sink.finish()
-    assert spark.read.format(getattr(sink, "source", "parquet")).load(root).count() == n
+    assert spark.read.format("json" if name == "archive" else "parquet").load(root).count() == n

@@ -222,9 +222,19 @@ def test_a_change_from_the_future_makes_no_other_too_late(spark, tmp_dir):
     assert sorted(r.n_changes for r in CL.read_activity(spark, f"{tmp_dir}/activity").collect()) == [1, 2]
 
 
+class Activity(CL.ActivitySink):
+    def __call__(self, batch, batch_id):
+        super().__call__(CL.activity_stream(batch), batch_id)
+
+
+def activity_rows(spark, root):
+    return CL.with_arrivals(spark, root, lambda: spark.read.parquet(root), CL.each_change, ["table", "lsn"])
+
+
 WAITING = {
     "changes": (lambda spark, root: CL.ChangelogSink(spark, root), CL.read_changelog, 5),
     "archive": (lambda spark, root: CL.ArchiveSink(spark, root), CL.read_archive, 5),
+    "activity": (lambda spark, root: Activity(spark, root), activity_rows, 5),
 }
 
 

@@ -231,10 +231,15 @@ def activity_rows(spark, root):
     return CL.with_arrivals(spark, root, lambda: spark.read.parquet(root), CL.each_change, ["table", "lsn"])
 
 
+def hourly_rows(spark, root):
+    return CL.with_arrivals(spark, root, lambda: spark.read.parquet(root), CL.hour_rows, ["table", "lsn"])
+
+
 WAITING = {
     "changes": (lambda spark, root: CL.ChangelogSink(spark, root), CL.read_changelog, 5),
     "archive": (lambda spark, root: CL.ArchiveSink(spark, root), CL.read_archive, 5),
     "activity": (lambda spark, root: Activity(spark, root), activity_rows, 5),
+    "hours": (lambda spark, root: CL.HourlyParquetSink(spark, root), hourly_rows, 5),
 }
 
 

@@ -259,3 +259,18 @@ def test_batches_wait_beside_the_dataset_and_count_once(spark, tmp_dir, name):
     assert read(spark, root).count() == n
     sink.finish()
     assert spark.read.format("json" if name == "archive" else "parquet").load(root).count() == n
+
+
+def test_stream_state_has_a_partition_for_each_core(spark, tmp_dir):
+    # A message made up for the test.
+    doc = json.dumps({"records": [{"gender": "F", "data": 1, "date": "x"}]}).encode()
+    spark.createDataFrame([("r", None, doc)], EVENT_MESSAGE_SCHEMA).write.parquet(f"{tmp_dir}/in/b0")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        EV.write_files(EV.reading_dedup_stream(message_stream(spark, f"{tmp_dir}/in/*", EVENT_MESSAGE_SCHEMA)),
+                       f"{tmp_dir}/out", f"{tmp_dir}/cp")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(glob.glob(f"{tmp_dir}/cp/state/0/[0-9]*")) == spark.sparkContext.defaultParallelism

@@ -88,3 +88,15 @@ def test_slot_is_drained_in_bounded_peeks_that_read_only_their_days(spark, tmp_d
         broken.write("not parquet")
     slot.extend(pending[25:])
     assert drain_slot(spark, peek, path, advance) == 0 and not slot
+
+
+def test_values_are_exact_without_python(spark):
+    # A slot record made up for the test.
+    data = ('{"change": [{"kind": "update", "columnnames": ["a", "b", "c", "d", "e"], "columnvalues": '
+            '[12345678901234567890.10, "it\'s 5", true, null, 1E+2], "oldkeys": {"keynames": ["a"], "keyvalues": [7.00]}}, '
+            '{"kind": "delete"}]}')
+    changes = W.explode_changes(spark.createDataFrame([("0/A", data)], "lsn string, data string"))
+    assert "EvalPython" not in changes._jdf.queryExecution().executedPlan().toString()
+    first, second = changes.orderBy("position").collect()
+    assert first.column_values == ["12345678901234567890.10", "it's 5", "true", None, "1E+2"] and first.key_values == ["7.00"]
+    assert second.column_values is None and second.key_values is None

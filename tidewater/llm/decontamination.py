@@ -31,7 +31,8 @@ PASSAGE = 2
 RANK = 288
 GROUP = 256
 MOST_ITEMS = 20_000
-FIT_DOCUMENTS = 4000
+#: Pairs of words that a task holds before it adds them to its sum.
+MOST_PAIRS = 1 << 21
 NEAR = 0.2
 COVERED = 0.3
 #: Words that stand in more than one of 400 steps tell too little about a passage, except the
@@ -50,14 +51,21 @@ def bare(words: np.ndarray) -> np.ndarray:
     return np.array([w if w.isalnum() else EDGES.sub("", w) for w in words], object)
 
 
-def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-case words without punctuation at their ends, and where each text starts."""
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the different lower-case words without punctuation at their ends, the words as their
+    numbers, and where each text starts."""
     different, codes, starts = split_words(texts, lower=True)
     words = bare(different)
     if (words == "").any():
         kept = (words != "")[codes]
         codes, starts = codes[kept], np.concatenate([[0], np.cumsum(kept)])[starts]
-    return hash_words(words)[codes], starts
+    return hash_words(words), codes, starts
+
+
+def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-case words without punctuation at their ends, and where each text starts."""
+    hashes, codes, starts = coded_words(texts)
+    return hashes[codes], starts
 
 
 @dataclass
@@ -172,32 +180,62 @@ def term_frequency(documents: DataFrame, terms: np.ndarray, text: str) -> tuple[
     return totals[:-1], int(totals[-1])
 
 
-def latent_terms(sample: DataFrame, groups: list[LatentSpace], terms: np.ndarray, weight: np.ndarray,
+def word_pairs(number: np.ndarray, step: np.ndarray, terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of terms that share a step, as ``first * terms + second``, and how often each does."""
+    first = np.flatnonzero(np.diff(step, prepend=-1))
+    size = np.diff(first, append=len(step))
+    times = np.repeat(size, size)
+    begin = np.cumsum(times) - times
+    other = np.repeat(np.repeat(first, size) - begin, times) + np.arange(times.sum())
+    return np.unique(np.repeat(number, times) * terms + number[other], return_counts=True)
+
+
+def latent_terms(documents: DataFrame, groups: list[LatentSpace], terms: np.ndarray, weight: np.ndarray,
                  text: str) -> None:
-    """Fit each group's latent space: a randomised SVD of its items and the sampled passages.
+    """Fit each group's latent space: a randomised SVD of its items and all passages of the corpus.
 
     Every task sends A'(A S) for its passages A and one random matrix S. Their sum gives
-    the leading right singular vectors (the Nystrom form, which needs one pass).
+    the leading right singular vectors (the Nystrom form, which needs one pass). A'A is summed
+    as counts of word pairs first, since most pairs occur again and again.
     """
     random = np.random.default_rng(7).standard_normal((len(terms), RANK)).astype(np.float32)
 
     def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, energy = np.zeros((len(terms), RANK), np.float32), 0.0
+        held, size = [], 0
+
+        def add_held() -> None:
+            pairs, place = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
+            times = np.bincount(place, np.concatenate([n for _, n in held]))
+            for at in range(0, len(pairs), 1 << 14):
+                one, other = np.divmod(pairs[at:at + (1 << 14)], len(terms))
+                first = np.flatnonzero(np.diff(one, prepend=-1))
+                share = (times[at:at + (1 << 14)] * weight[one] * weight[other]).astype(np.float32)
+                total[one[first]] += np.add.reduceat(random[other] * share[:, None], first)
+
         for batch in batches:
-            for part in byte_slices(batch, text, 1 << 19):
-                hashes, starts = bare_words(part.column(text))
+            for part in byte_slices(batch, text, 2 << 20):
+                hashes, codes, starts = coded_words(part.column(text))
                 number = term_numbers(hashes, terms)
-                used = np.flatnonzero((number >= 0) & (weight[number] > 0))
+                number = np.where(weight[number] > 0, number, -1)[codes]
+                used = np.flatnonzero(number >= 0)
                 if len(used):
-                    number, step = number[used], steps_of(starts)[used]
-                    first = np.flatnonzero(np.diff(step, prepend=-1))
-                    sums = np.add.reduceat(random[number] * weight[number, None], first)
-                    np.add.at(total, number, weight[number, None] * np.repeat(sums, np.diff(first, append=len(step)), 0))
+                    number = number[used]
+                    held.append(word_pairs(number, steps_of(starts)[used], len(terms)))
+                    size += len(held[-1][0])
                     energy += float((weight[number] ** 2).sum())
+                if size > MOST_PAIRS:
+                    add_held()
+                    held, size = [], 0
+        if held:
+            add_held()
         yield pa.RecordBatch.from_pydict({"energy": [energy], "total": [total.tobytes()]})
 
     seen, energy = np.zeros((len(terms), RANK)), 0.0
-    for row in sample.select(text).coalesce(8).mapInArrow(projected, "energy double, total binary").toLocalIterator():
+    # One sum for each core; the shuffle lets all be made at once and fetched one by one.
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    sums = documents.select(text).coalesce(cores).mapInArrow(projected, "energy double, total binary").repartition(8)
+    for row in sums.toLocalIterator():
         seen += np.frombuffer(row.total, np.float32).reshape(seen.shape)
         energy += row.energy
     for group in groups:
@@ -205,7 +243,7 @@ def latent_terms(sample: DataFrame, groups: list[LatentSpace], terms: np.ndarray
         for row, item in zip(matrix, group.items):
             np.add.at(row, term_numbers(np.array(item.words, np.uint64), terms), 1)
         matrix *= weight
-        # The items weigh as much as the sampled passages, so that none is left out of the space.
+        # The items weigh as much as all passages, so that none is left out of the space.
         scale = max(energy, 1.0) / max(float((matrix**2).sum()), 1e-9)
         sketch = seen + scale * matrix.T @ (matrix @ random)
         shift = 1e-6 * np.linalg.norm(sketch)
@@ -269,9 +307,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     kept = np.unique(np.concatenate([rarest(item, terms, seen, WEIGHTED) for item in items]))
     weight[kept] = np.maximum(weight[kept], least)
     rare = rarest_words(items, terms, seen)
-    share = max(1, documents.count() // FIT_DOCUMENTS)
     groups = [LatentSpace(items[i:i + GROUP]) for i in range(0, len(items), GROUP)]
-    latent_terms(documents.filter(F.pmod(F.xxhash64(text), F.lit(share)) == 0), groups, terms, weight, text)
+    latent_terms(documents, groups, terms, weight, text)
     shared = spark.sparkContext.broadcast((terms, weight, groups, rare))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

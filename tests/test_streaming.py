@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import changes as ch
 from tidewater.streaming import changelog as CL
 from tidewater.streaming import events as EV
+from tidewater.streaming import sources
 from tidewater.streaming.sources import (
     EVENT_MESSAGE_SCHEMA,
     MESSAGE_SCHEMA,
@@ -72,6 +73,15 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, tmp_dir):
     assert CL.append_new(spark, CL.log_rows(batch), f"{tmp_dir}/log", ["table", "lsn"], CL.LOG_PARTITIONS) == 0
 
 
+def test_a_batch_takes_files_by_their_size(spark, tmp_dir, monkeypatch):
+    landing = landing_with_files(spark, tmp_dir)
+    for bytes_per_core, sizes in [(sources.BYTES_PER_CORE, [8]), (1, [3, 3, 2])]:
+        monkeypatch.setattr(sources, "BYTES_PER_CORE", bytes_per_core)
+        sink = CL.ChangelogSink(spark, f"{tmp_dir}/log-{bytes_per_core}")
+        drain_available(message_stream(spark, landing + "/*"), sink, f"{tmp_dir}/checkpoint-{bytes_per_core}")
+        assert sink.stats.sizes == sizes
+
+
 def test_upsert_ignores_older_changes(spark, tmp_dir):
     landing = landing_with_files(spark, tmp_dir)
     sink = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/stage", fields=ACCOUNT_FIELDS)

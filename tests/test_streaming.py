@@ -82,6 +82,26 @@ def test_a_batch_takes_files_by_their_size(spark, tmp_dir, monkeypatch):
         assert sink.stats.sizes == sizes
 
 
+@pytest.mark.parametrize("sink_type", [CL.ChangelogSink, CL.ArchiveSink, CL.HourlyParquetSink, CL.ActivitySink])
+def test_folders_are_found_without_removing_copies(spark, tmp_dir, monkeypatch, sink_type):
+    sources_of_folders = []
+    touched = CL._touched
+
+    def seen(df, keys):
+        sources_of_folders.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return touched(df, keys)
+
+    monkeypatch.setattr(CL, "_touched", seen)
+    sink = sink_type(spark, f"{tmp_dir}/out")
+    batch = spark.read.parquet(landing_with_files(spark, tmp_dir) + "/*")
+    for n in range(2):
+        sink(CL.activity_stream(batch) if sink_type is CL.ActivitySink else batch, n)
+        sink.finish()
+    assert len(sources_of_folders) == 2 and not any("Aggregate" in plan for plan in sources_of_folders)
+    stored = spark.read.format("json" if sink_type is CL.ArchiveSink else "parquet").load(f"{tmp_dir}/out")
+    assert stored.count() == 6
+
+
 def test_upsert_ignores_older_changes(spark, tmp_dir):
     landing = landing_with_files(spark, tmp_dir)
     sink = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/stage", fields=ACCOUNT_FIELDS)

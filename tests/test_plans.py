@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from tidewater.operators.changes import classify_messages
+from tidewater.operators.events import video_items
 from tidewater.plans import cdc_reports, events, full_load, posts, wal
+from tidewater.tables import read_table
 
 NATIVE = [
     cdc_reports.cdc_daily_op_summary, cdc_reports.cdc_row_history, cdc_reports.accounts_current_state_rows,
@@ -41,3 +44,15 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df = cdc_reports.cdc_daily_op_summary(spark, os.path.join(data_root, "sf0.01"))
     scan = [line for line in plan_of(df).split("\n") if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<message_id:string,data:binary>" in scan
+
+
+def test_messages_are_judged_once(spark, data_root):
+    read = classify_messages(read_table(spark, os.path.join(data_root, "sf0.001"), "change_messages"))
+    kept = read.filter("reason is null or reason not in ('null', 'empty')").select("message_id", "reason")
+    assert plan_of(kept).count("lengthOfJsonArray(") == 1
+
+
+def test_video_times_are_read_once(spark, data_root):
+    items = video_items(read_table(spark, os.path.join(data_root, "sf0.001"), "video_messages"), distinct=False)
+    kept = items.filter("publishedAt_ts is not null").select("publishedAt_ts")
+    assert plan_of(kept).count("$.publishedAt, StringType") == 1

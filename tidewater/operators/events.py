@@ -88,7 +88,8 @@ def video_items(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """Video items with ``publishedAt_ts``, the wall-clock time of an exact ``YYYY-MM-DD HH:MM:SS``."""
     src = distinct_messages(messages) if distinct else messages
     items = explode_records(src, "items", VIDEO_FIELDS, ["message_id", "publish_time"])
-    return items.withColumn("publishedAt_ts", parse_wall_clock_text(F.col("publishedAt")))
+    # Callers filter by the time, and a filter would read the item again.
+    return parse_once(items, "publishedAt_ts", parse_wall_clock_text(F.col("publishedAt")))
 
 
 def distinct_video_items(items: DataFrame) -> DataFrame:

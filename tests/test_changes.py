@@ -124,3 +124,16 @@ def test_fields_of_another_type_do_not_reject_a_change(spark):
     rows = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "message_id int, data binary")
     found = {r.message_id: r.reason for r in ch.classify_messages(rows).collect()}
     assert found == {0: None, 1: None, 2: None, 3: None, 4: "json"}
+
+
+def test_positions_are_those_of_valid_changes(spark):
+    # Made-up envelopes: drifted types, row images that are no objects, and what is no change.
+    odd = [{"id": "42", "balance": "n/a"}, {"id": 1, "updated_at": 1.5}, 5, "text", [1], None, {}]
+    batch = messages(spark, [ADA, DELETE, b"", b"{bad", b"[1]", b"{}", b'{"payload":1}', json.dumps(ONEIL).encode() + b" tail",
+                             *[envelope("u", image, image, 20 + n, n) for n, image in enumerate(odd)],
+                             envelope("u", {"id": 1}, None, None, 1), envelope("x", {"id": 1}, None, 3, 1)])
+    found = ch.change_positions(batch)
+    columns = ["message_id", "text", "table", "lsn", "op", "ts_ms"]
+    assert sorted(found.select(columns).collect()) == sorted(ch.valid_changes(batch).select(columns).collect())
+    assert found.count() == 2 + len(odd)
+    assert "balance" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -102,6 +102,11 @@ def test_folders_are_found_without_removing_copies(spark, tmp_dir, monkeypatch,
     assert stored.count() == 6
 
 
+def test_archived_and_counted_messages_are_read_without_row_images(spark, tmp_dir):
+    batch = spark.read.parquet(landing_with_files(spark, tmp_dir) + "/*")
+    assert "balance" not in CL.activity_stream(batch)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_upsert_ignores_older_changes(spark, tmp_dir):
     landing = landing_with_files(spark, tmp_dir)
     sink = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/stage", fields=ACCOUNT_FIELDS)

@@ -107,6 +107,15 @@ def test_archived_and_counted_messages_are_read_without_row_images(spark, tmp_di
     assert "balance" not in CL.activity_stream(batch)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_rebuild_shuffles_one_row_image(spark, tmp_dir):
+    sink = CL.ArchiveSink(spark, f"{tmp_dir}/archive")
+    sink(spark.read.parquet(landing_with_files(spark, tmp_dir) + "/*"), 0)
+    sink.finish()
+    rebuilt = CL.rebuild_from_archive(spark, f"{tmp_dir}/archive")
+    assert rebuilt.count() == 6
+    assert "min_by(struct(payload" not in rebuilt._jdf.queryExecution().analyzed().toString()
+
+
 def test_upsert_ignores_older_changes(spark, tmp_dir):
     landing = landing_with_files(spark, tmp_dir)
     sink = CL.UpsertSink(spark, f"{tmp_dir}/state", f"{tmp_dir}/stage", fields=ACCOUNT_FIELDS)

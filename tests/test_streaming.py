@@ -102,6 +102,25 @@ def test_folders_are_found_without_removing_copies(spark, tmp_dir, monkeypatch,
     assert stored.count() == 6
 
 
+def test_a_new_dataset_is_not_searched_for_folders(spark, tmp_dir, monkeypatch):
+    looked_up = []
+    touched = CL._touched
+
+    def seen(df, keys):
+        looked_up.append(touched(df, keys))
+        return looked_up[-1]
+
+    monkeypatch.setattr(CL, "_touched", seen)
+    sink = CL.HourlyParquetSink(spark, f"{tmp_dir}/out")
+    # Made-up changes in three different hours.
+    rows = [(f"m{n}", None, None, json.dumps(change(n, n, n + 1, "u", 3_600_000 * n)).encode()) for n in range(3)]
+    for n in range(2):
+        sink(spark.createDataFrame(rows, MESSAGE_SCHEMA), n)
+        sink.finish()
+    assert [len(folders) for folders in looked_up] == [1, 3]
+    assert spark.read.parquet(f"{tmp_dir}/out").count() == 3
+
+
 def test_archived_and_counted_messages_are_read_without_row_images(spark, tmp_dir):
     batch = spark.read.parquet(landing_with_files(spark, tmp_dir) + "/*")
     assert "balance" not in CL.activity_stream(batch)._jdf.queryExecution().optimizedPlan().toString()
